@@ -134,3 +134,18 @@ def latest_per_key(df: DataFrame, key: str, order_by: Column) -> DataFrame:
 def initcap_words(c) -> Column:
     """Lower-case, then capitalise the first letter after every space and at the start."""
     return F.initcap(as_col(c))
+
+
+def money_stddev(c) -> Column:
+    """Sample standard deviation of a money column; NULL for fewer than two values.
+
+    Built from exact integer-cent moments (count, sum, sum of squares as
+    decimals), so the result does not depend on how partitions are combined.
+    """
+    cents = (as_col(c).cast("decimal(20,2)") * 100).cast("decimal(38,0)")
+    n = F.count(cents).cast("decimal(38,0)")
+    s = F.sum(cents).cast("decimal(38,0)")
+    ss = F.sum(cents * cents).cast("decimal(38,0)")
+    num = (n * ss - s * s).cast("double")
+    den = (n * (n - F.lit(1))).cast("double")
+    return F.when(n > 1, F.sqrt(num / den) / 100.0)
