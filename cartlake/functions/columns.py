@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,17 +118,13 @@ def latest_per_key(df: DataFrame, key: str, order_by: Column) -> DataFrame:
     """Keep one row per ``key``: greatest ``order_by`` (NULL lowest), ties broken by
     the remaining columns compared in column order (NULL lowest).
 
-    Runs as a grouped ``max`` over a struct, which Spark combines map-side
-    before the shuffle, so a key holding a large share of the rows still
-    reaches the reducer as one row per input partition.
+    Runs as ``row_number() == 1`` over the key.  Spark plans this with a
+    partial group limit before the shuffle, so a key holding a large share of
+    the rows reaches the reducer as at most one row per input partition.
     """
     others = [c for c in df.columns if c != key]
-    packed = F.struct(order_by.alias("__order"), *[F.col(c) for c in others])
-    return (
-        df.groupBy(key)
-        .agg(F.max(packed).alias("__latest"))
-        .select(key, *[F.col("__latest")[c].alias(c) for c in others])
-    )
+    w = Window.partitionBy(key).orderBy(order_by.desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others])
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
 def initcap_words(c) -> Column:
