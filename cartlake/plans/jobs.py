@@ -276,6 +276,49 @@ def quality_gate(spark: SparkSession, source: str, as_of=None) -> DataFrame:
                             _session.new_batch_id(), _session.run_timestamp(), raise_on_failure=False)
 
 
+def append_audit_events(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Append this run's silver table statistics and quality results to a copy of the audit log.
+
+    Returns the appended events.  The log copy lives in a fresh lake folder,
+    so the given log is never modified.
+    """
+    src = Sources(spark, source, as_of)
+    root, audit_path = _lake_with_audit(spark, source)
+    run_id, run_ts = _session.new_batch_id(), _session.run_timestamp()
+    for name in quality.STANDARD_SUITE:
+        write_table(src.silver(name), root, "silver", name)
+    written = {n: read_table(spark, root, "silver", n) for n in quality.STANDARD_SUITE}
+    stats = layers.table_counts(spark, root, "silver", list(quality.STANDARD_SUITE))
+    report = quality.quality_report(written, run_ts.isoformat())
+    existing = spark.read.parquet(audit_path)
+    events = audit.new_events(existing, stats, report, run_id, run_ts)
+    write_table(events, root, "audit", "pending_events")
+    batch = read_table(spark, root, "audit", "pending_events")
+    audit.append_audit_events(batch, audit_path)
+    return batch
+
+
+def audited_daily_run(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The nightly batch with every step in a copy of the audit log; a failing gate stops before features."""
+    from cartlake.plans import runs
+
+    root, audit_path = _lake_with_audit(spark, source)
+    return runs.audited_daily_run(spark, source, root, audit_path, as_date(as_of), raise_on_failure=False)
+
+
+# Month-end snapshots the backfill job rebuilds by default.
+BACKFILL_DATES = ["2024-09-30", "2024-10-31", "2024-11-30", "2024-12-31"]
+
+
+def customer_features_backfill(spark: SparkSession, source: str, snapshot_dates=None) -> DataFrame:
+    """Point-in-time churn features for month-end snapshots, one partition per date."""
+    from cartlake.plans import runs
+
+    root = _session.new_run_root(spark, "backfill")
+    return runs.backfill_from_extracts(spark, source, snapshot_dates or BACKFILL_DATES,
+                                       f"{root}/features/customer_features_backfill")
+
+
 # ---------------------------------------------------------------- audit log
 
 def _events(spark: SparkSession, source: str) -> DataFrame:

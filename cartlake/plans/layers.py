@@ -130,28 +130,44 @@ def _stamp_features(df: DataFrame, as_of, run_ts: _dt.datetime) -> DataFrame:
     })
 
 
-def build_features(spark: SparkSession, root: str, as_of, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """Build the four feature tables for one snapshot date; order risk reads customer features as written."""
+def build_features(spark: SparkSession, root: str, as_of, run_ts: _dt.datetime | None = None,
+                   tables=None) -> DataFrame:
+    """Build the feature tables for one snapshot date; order risk reads customer features as written."""
     _session.prepare(spark)
     run_ts = run_ts or _session.run_timestamp()
     s = silver_inputs(spark, root)
+    builders = {
+        "customer_features": lambda: feat.customer_features(
+            s["customers_clean"], s["orders_enriched"], s["payments_validated"], s["clickstream_sessions"], as_of),
+        "product_features": lambda: feat.product_features(
+            s["products_clean"], s["orders_enriched"], s["inventory_clean"], as_of),
+        "order_risk_features": lambda: feat.order_risk_features(
+            s["orders_enriched"], s["payments_validated"],
+            read_table(spark, root, "features", "customer_features"), as_of),
+        "delivery_features": lambda: feat.delivery_features(s["shipments_enriched"], s["orders_enriched"]),
+    }
     rows = []
-
-    def write(name: str, df: DataFrame):
-        write_table(_stamp_features(df, as_of, run_ts), root, "features", name)
+    for name in tables or LAYER_TABLES["features"]:
+        write_table(_stamp_features(builders[name](), as_of, run_ts), root, "features", name)
         rows.append((name, _written_rows(spark, root, "features", name)))
-
-    write("customer_features", feat.customer_features(
-        s["customers_clean"], s["orders_enriched"], s["payments_validated"], s["clickstream_sessions"], as_of))
-    write("product_features", feat.product_features(
-        s["products_clean"], s["orders_enriched"], s["inventory_clean"], as_of))
-    written_customers = read_table(spark, root, "features", "customer_features")
-    write("order_risk_features", feat.order_risk_features(
-        s["orders_enriched"], s["payments_validated"], written_customers, as_of))
-    write("delivery_features", feat.delivery_features(s["shipments_enriched"], s["orders_enriched"]))
     return _counts(spark, rows)
 
 
+def table_counts(spark: SparkSession, root: str, layer: str, tables) -> DataFrame:
+    """``layer, table_name, row_count`` of written tables; -1 when a table cannot be read."""
+    parts = []
+    for t in tables:
+        try:
+            df = read_table(spark, root, layer, t).agg(F.count(F.lit(1)).alias("row_count"))
+        except Exception:
+            df = spark.range(1).select(F.lit(-1).cast("long").alias("row_count"))
+        parts.append(df.select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def register_layers(spark: SparkSession, root: str) -> DataFrame:
     """Register every existing layer table as view ``<layer>__<table>`` and list them with row counts.
 
