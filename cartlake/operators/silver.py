@@ -42,8 +42,13 @@ def _dedup(raw: DataFrame, table: str, stamp: str) -> DataFrame:
     return latest_per_key(narrowed, cols[0], parse_timestamp(F.col(stamp)))
 
 
+# Columns carried through typing unchanged when present: bronze lineage and
+# the version ordering used by incremental upserts.
+PASSTHROUGH = KEPT_LINEAGE + ["_order"]
+
+
 def _lineage(df: DataFrame) -> list[Column]:
-    return [F.col(c) for c in KEPT_LINEAGE if c in df.columns]
+    return [F.col(c) for c in PASSTHROUGH if c in df.columns]
 
 
 def customers_clean(customers: DataFrame, as_of) -> DataFrame:
@@ -95,18 +100,13 @@ def products_clean(products: DataFrame) -> DataFrame:
     )
 
 
-def orders_enriched(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
-    """Current order headers with normalised status, calendar columns and the customer's segment and state.
-
-    ``customers`` is ``customers_clean`` output (one row per customer), so the
-    left join never multiplies orders.
-    """
-    d = _dedup(orders, "orders", "updated_at")
+def orders_typed(d: DataFrame, as_of) -> DataFrame:
+    """Type order rows (one version each), normalise status and add calendar columns (no dedup)."""
     order_date = parse_date("order_date")
     order_ts = parse_timestamp("order_timestamp")
     total = parse_double("total_amount")
     dow = F.dayofweek(order_date)
-    typed = d.select(
+    return d.select(
         "order_id", "customer_id",
         order_date.alias("order_date"),
         order_ts.alias("order_timestamp"),
@@ -129,12 +129,21 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame
         F.datediff(_date_lit(as_of), order_date).alias("days_since_order"),
         *_lineage(d),
     )
+
+
+def orders_enriched(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """Current order headers with normalised status, calendar columns and the customer's segment and state.
+
+    ``customers`` is ``customers_clean`` output (one row per customer), so the
+    left join never multiplies orders.
+    """
+    typed = orders_typed(_dedup(orders, "orders", "updated_at"), as_of)
     attrs = customers.select(
         "customer_id",
         F.col("segment").alias("customer_segment"),
         F.col("state").alias("customer_state"),
     )
-    lineage = [c for c in KEPT_LINEAGE if c in typed.columns]
+    lineage = [c for c in PASSTHROUGH if c in typed.columns]
     out_cols = [c for c in typed.columns if c not in lineage] + ["customer_segment", "customer_state"] + lineage
     return typed.join(attrs, "customer_id", "left").select(*out_cols)
 
