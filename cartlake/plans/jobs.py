@@ -459,6 +459,33 @@ def scatter_sample(spark: SparkSession, source: str, as_of=None, n: int = 2000)
     return analytics.scatter_sample(marts(src)["customer_ltv"], f["customer_features"], n)
 
 
+# ---------------------------------------------------------------- models
+
+def _scores(spark: SparkSession, source: str, table: str, spec_name: str, as_of=None) -> DataFrame:
+    from cartlake.operators import models
+
+    spec = getattr(models, spec_name)
+    feats = _written_features(spark, source, as_of)[table]
+    root = _session.new_run_root(spark, "models")
+    write_table(models.train_and_score(feats, spec), root, "models", spec.score)
+    return read_table(spark, root, "models", spec.score)
+
+
+def churn_model(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Churn probability for every customer; customers ending in 0 or 5 are held out of training."""
+    return _scores(spark, source, "customer_features", "CHURN", as_of)
+
+
+def order_anomaly_model(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Anomaly probability for every order-payment row; orders ending in 0 or 5 are held out."""
+    return _scores(spark, source, "order_risk_features", "ORDER_ANOMALY", as_of)
+
+
+def delivery_delay_model(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Delay probability for every shipment; shipments ending in 0 or 5 are held out."""
+    return _scores(spark, source, "delivery_features", "DELIVERY_DELAY", as_of)
+
+
 # ---------------------------------------------------------------- layer runs and catalogue
 
 def bronze_ingest(spark: SparkSession, source: str) -> DataFrame:
