@@ -145,3 +145,22 @@ def money_stddev(c) -> Column:
     num = (n * ss - s * s).cast("double")
     den = (n * (n - F.lit(1))).cast("double")
     return F.when(n > 1, F.sqrt(num / den) / 100.0)
+
+
+def mean_half_up(c, places: int = 2, scale: int = 2) -> Column:
+    """Mean rounded half up to ``places``, exact for inputs with at most ``scale`` decimals.
+
+    Sums whole units of 10^-scale as integers and rounds the quotient with
+    integer arithmetic, so exact ties (x.xx5) always round up and the result
+    does not depend on summation order.
+    """
+    units = F.round(as_col(c) * float(10 ** scale)).cast("long")
+    s = F.sum(units)
+    d = F.count(units) * F.lit(10 ** (scale - places))
+
+    def quotient(x: Column, y: Column) -> Column:
+        # Exact integer quotient of non-negative x by positive y.
+        return ((x - F.pmod(x, y)) / y).cast("long")
+
+    q = F.when(s >= 0, quotient(2 * s + d, 2 * d)).otherwise(-quotient(-2 * s + d, 2 * d))
+    return F.when(d > 0, q / float(10 ** places))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.columns import mean_half_up
 from cartlake.operators.silver import _date_lit
 
 HIGH_VALUE_TIERS = ["top", "high"]
@@ -31,7 +32,7 @@ def revenue_last_30d(daily_revenue: DataFrame, as_of) -> DataFrame:
         F.sum("total_orders").alias("daily_orders"),
         _mean2("avg_order_value").alias("avg_order_value"),
         F.sum("unique_customers").alias("daily_active_customers"),
-        _mean2("discount_rate_pct").alias("avg_discount_rate_pct"),
+        mean_half_up("discount_rate_pct").alias("avg_discount_rate_pct"),
     ).orderBy(F.col("order_date").desc())
 
 
@@ -44,7 +45,7 @@ def revenue_by_channel_90d(daily_revenue: DataFrame, as_of) -> DataFrame:
         F.round(F.sum("gross_revenue"), 2).alias("total_revenue"),
         _mean2("avg_order_value").alias("avg_order_value"),
         F.round(F.sum("total_discounts"), 2).alias("total_discounts"),
-        _mean2("discount_rate_pct").alias("avg_discount_pct"),
+        mean_half_up("discount_rate_pct").alias("avg_discount_pct"),
     ).orderBy(F.col("total_revenue").desc())
 
 
@@ -119,7 +120,7 @@ def carrier_scorecard(fulfillment_kpis: DataFrame, as_of) -> DataFrame:
     return recent.groupBy("carrier").agg(
         F.sum("total_shipments").alias("total_shipments"),
         F.sum("delayed_shipments").alias("delayed_shipments"),
-        _mean2("on_time_rate_pct").alias("avg_on_time_rate_pct"),
+        mean_half_up("on_time_rate_pct").alias("avg_on_time_rate_pct"),
         _mean2("avg_transit_days").alias("avg_transit_days"),
         _mean2("avg_delay_days").alias("avg_delay_days"),
         F.round(F.sum("total_shipping_cost"), 2).alias("total_shipping_cost"),
@@ -134,7 +135,7 @@ def weekend_split(daily_revenue: DataFrame) -> DataFrame:
         F.sum("total_orders").alias("total_orders"),
         F.round(F.sum("gross_revenue"), 2).alias("total_revenue"),
         _mean2("avg_order_value").alias("avg_order_value"),
-        _mean2("discount_rate_pct").alias("avg_discount_pct"),
+        mean_half_up("discount_rate_pct").alias("avg_discount_pct"),
     ).orderBy("is_weekend")
 
 
@@ -142,7 +143,7 @@ def quality_rollup(report: DataFrame) -> DataFrame:
     """Quality results per table, rule and status: count, mean metric, latest check."""
     return report.groupBy("table", "rule_name", "status").agg(
         F.count(F.lit(1)).alias("n_checks"),
-        F.round(F.avg("metric"), 4).alias("avg_metric"),
+        mean_half_up("metric", 4, 4).alias("avg_metric"),
         F.max("checked_at").alias("last_checked"),
     ).orderBy(F.col("status").desc(), F.col("table").asc())
 
