@@ -56,7 +56,7 @@ def rows_of_sql(con, sql: str, digits: int = 9):
     return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df, con, sql: str, digits: int = 9, columns: list[str] | None = None):
+def assert_same(df, con, sql: str, digits: int = 9, allow_empty: bool = False):
     """Same column names and the same multiset of rows (floats to ``digits`` significant digits)."""
     got_cols = df.columns
     want_cols = [d[0] for d in con.execute(sql).description]
@@ -64,6 +64,6 @@ def assert_same(df, con, sql: str, digits: int = 9, columns: list[str] | None =
     got = rows_of_spark(df, digits)
     want = rows_of_sql(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    assert len(got) > 0, "empty result"
+    assert allow_empty or len(got) > 0, "empty result"
     for a, b in zip(got, want):
         assert a == b, f"first differing row:\nspark: {a}\nsql:   {b}"
