@@ -242,3 +242,35 @@ def quality_details(report: DataFrame, statuses=("WARN", "FAIL"), table: str | N
     if table is not None:
         out = out.where(F.col("table") == table)
     return out
+
+
+def dq_row_count(df: DataFrame, table: str, min_rows: int = DEFAULT_MIN_ROWS, checked_at: str | None = None):
+    """``row_count_check``: PASS when the table has at least ``min_rows`` rows."""
+    rules = TableRules(key=[], duplicates=False)
+    return table_rule_results(df, table, rules, checked_at or now_text(), min_rows=min_rows)
+
+
+def dq_nulls(df: DataFrame, table: str, columns, max_fraction: float = DEFAULT_MAX_NULL_FRACTION,
+             checked_at: str | None = None):
+    """``null_check`` per column (missing columns are skipped)."""
+    rules = TableRules(key=[], null_columns=list(columns), row_count=False, duplicates=False)
+    return table_rule_results(df, table, rules, checked_at or now_text(), max_null_fraction=max_fraction)
+
+
+def dq_duplicates(df: DataFrame, table: str, key, max_fraction: float = DEFAULT_MAX_DUPLICATE_FRACTION,
+                  checked_at: str | None = None):
+    """``duplicate_check`` on the key columns; NULL is a key value."""
+    rules = TableRules(key=[key] if isinstance(key, str) else list(key), row_count=False)
+    return table_rule_results(df, table, rules, checked_at or now_text(), max_duplicate_fraction=max_fraction)
+
+
+def dq_range(df: DataFrame, table: str, column: str, lo, hi, checked_at: str | None = None):
+    """``range_check``: WARN when 1% or more of the rows fall outside [lo, hi]."""
+    rules = TableRules(key=[], ranges={column: (lo, hi)}, row_count=False, duplicates=False)
+    return table_rule_results(df, table, rules, checked_at or now_text())
+
+
+def dq_enum(df: DataFrame, table: str, column: str, allowed, checked_at: str | None = None):
+    """``enum_check``: FAIL when 1% or more of the rows hold a non-NULL value outside ``allowed``."""
+    rules = TableRules(key=[], enums={column: list(allowed)}, row_count=False, duplicates=False)
+    return table_rule_results(df, table, rules, checked_at or now_text())

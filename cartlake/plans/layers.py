@@ -201,3 +201,11 @@ __all__ = [
     "add_lineage", "ingest_bronze", "read_bronze", "build_silver", "build_gold", "build_features",
     "gold_marts", "register_layers", "preview", "EXTRACT_FILES",
 ]
+
+
+def materialize_layer(spark: SparkSession, root: str, layer: str, as_of, raw_root: str | None = None) -> DataFrame:
+    """Build one layer under ``root`` from the layer below it (bronze needs ``raw_root``)."""
+    if layer == "bronze":
+        return ingest_bronze(spark, raw_root, root)
+    builders = {"silver": build_silver, "gold": build_gold, "features": build_features}
+    return builders[layer](spark, root, as_of)

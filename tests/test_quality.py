@@ -101,3 +101,11 @@ def test_gate_raises_after_publishing(spark, tmp_path):
     assert spark.read.parquet(f"{root}/gold/quality_report").count() == 1
     logged = spark.read.parquet(audit_path).collect()
     assert [(e.event_type, e.status, e.rule_name) for e in logged] == [("quality_result", "FAIL", "enum_check")]
+
+
+def test_single_rule_functions(hundred):
+    assert quality.dq_row_count(hundred, "t", 101).collect()[0].status == "FAIL"
+    assert quality.dq_nulls(hundred, "t", ["name"], 0.04).collect()[0].status == "FAIL"
+    assert quality.dq_duplicates(hundred, "t", "key").collect()[0].status == "PASS"
+    assert quality.dq_range(hundred, "t", "value", 0, 1000).collect()[0].status == "PASS"
+    assert quality.dq_enum(hundred, "t", "kind", ["a", "zzz"]).collect()[0].status == "PASS"
