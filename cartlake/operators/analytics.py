@@ -373,8 +373,9 @@ def five_number_summary(tables: dict[str, DataFrame], partitions: int | None = N
         *[F.max(F.when((F.col("t.q") == q) & (F.col("t.side") == s), F.col("x"))).alias(f"{q}_{s}")
           for q in QUANTILES for s in ("lo", "hi")]
     )
-    extremes = values.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("x").alias("min"), F.max("x").alias("max"))
+    # Count and extremes come from the checkpointed value counts, not another scan of the tables.
+    extremes = ranged.groupBy("table_name", "column_name").agg(
+        F.sum("c").alias("_n"), F.min("x").alias("min"), F.max("x").alias("max"))
     out = _column_list(tables).join(extremes, ["table_name", "column_name"], "left").join(
         per_q, ["table_name", "column_name"], "left")
     cols = [
