@@ -6,6 +6,7 @@ whole-stage code generation and need no Python at run time.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,15 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def date_value(d) -> Column:
+    """A snapshot date (date, ISO text or column) as a date column."""
+    if isinstance(d, Column):
+        return d
+    if isinstance(d, str):
+        d = _dt.date.fromisoformat(d)
+    return F.lit(d)
+
+
 def normalize_enum(c, allowed: Iterable[str], default, lower: bool = False) -> Column:
     """Keep allowed values (optionally lower-cased first); everything else, NULL included, gets ``default``.
 
@@ -46,11 +56,6 @@ def tier(c, thresholds: Sequence[tuple[float, str]], default: str, strict: bool
     return out.otherwise(F.lit(default))
 
 
-def flag_int(predicate: Column) -> Column:
-    """A predicate as a 0/1 integer; NULL stays NULL."""
-    return predicate.cast("int")
-
-
 def ordinal_encode(c, mapping: Mapping[str, int], default: int = -1) -> Column:
     """Fixed category -> integer code; unlisted values and NULL get ``default``."""
     v = as_col(c)
@@ -127,11 +132,6 @@ def latest_per_key(df: DataFrame, key: str, order_by: Column) -> DataFrame:
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
-def initcap_words(c) -> Column:
-    """Lower-case, then capitalise the first letter after every space and at the start."""
-    return F.initcap(as_col(c))
-
-
 def money_stddev(c) -> Column:
     """Sample standard deviation of a money column; NULL for fewer than two values.
 

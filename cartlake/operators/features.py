@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.columns import (
     count_true,
+    date_value,
     fill_zero,
     money_avg,
     money_stddev,
@@ -25,7 +26,6 @@ from cartlake.functions.columns import (
     ordinal_encode,
 )
 from cartlake.operators.gold import ACTIVE_STATUSES, order_items, successful_payments
-from cartlake.operators.silver import _date_lit
 
 LOOKBACK_DAYS = [7, 30, 90, 180]
 PRODUCT_LOOKBACK_DAYS = [7, 30, 90]
@@ -67,7 +67,7 @@ def customer_features(
     figures use every payment by its own customer id; web activity uses
     identified events of the last 30 days.
     """
-    as_of_col = _date_lit(as_of)
+    as_of_col = date_value(as_of)
     paid = successful_payments(payments)
     pairs = orders.select("order_id", "customer_id", "order_date", "total_amount", "is_anomaly").join(paid, "order_id")
     window_aggs = []
@@ -132,7 +132,7 @@ def product_features(products: DataFrame, orders: DataFrame, inventory: DataFram
     A product without recent sales gets 999 days of supply; one with sales but
     no stock rows gets 0 (its NULL stock is filled last).
     """
-    as_of_col = _date_lit(as_of)
+    as_of_col = date_value(as_of)
     items = order_items(orders, ACTIVE_STATUSES, "order_date")
     demand = items.groupBy("product_id").agg(
         *[F.count_if(F.col("order_date") >= F.date_sub(as_of_col, n)).alias(f"orders_{n}d")

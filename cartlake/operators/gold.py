@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from cartlake.functions.columns import (
     MONEY_DECIMAL,
     count_true,
+    date_value,
     money_avg,
     money_sum,
     safe_ratio,
     split_items,
     sum_true_or_null,
 )
-from cartlake.operators.silver import _date_lit
 
 ACTIVE_STATUSES = ["confirmed", "shipped", "delivered"]
 LTV_STATUSES = ACTIVE_STATUSES + ["returned"]
@@ -112,7 +112,7 @@ def customer_ltv(orders: DataFrame, payments: DataFrame, customers: DataFrame, a
         F.coalesce(F.col("anomalous_orders"), F.lit(0)).cast("long").alias("anomalous_orders"),
         F.when(spend >= 5000, "top").when(spend >= 1000, "high").when(spend >= 200, "medium")
         .when(spend > 0, "low").otherwise("no_purchase").alias("ltv_tier"),
-        F.datediff(_date_lit(as_of), F.col("last_order_date")).alias("days_since_last_order"),
+        F.datediff(date_value(as_of), F.col("last_order_date")).alias("days_since_last_order"),
         F.when(tenure > 0, orders_n / (tenure / 30.0)).alias("orders_per_month"),
     )
 

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.columns import mean_half_up
-from cartlake.operators.silver import _date_lit
+from cartlake.functions.columns import date_value, mean_half_up
 
 HIGH_VALUE_TIERS = ["top", "high"]
 ALERT_STATUSES = ["out_of_stock", "low_stock"]
@@ -25,7 +24,7 @@ def _mean2(c: str):
 
 def revenue_last_30d(daily_revenue: DataFrame, as_of) -> DataFrame:
     """Daily revenue totals from ``as_of - 30`` on, newest first."""
-    recent = daily_revenue.where(F.col("order_date") >= F.date_sub(_date_lit(as_of), 30))
+    recent = daily_revenue.where(F.col("order_date") >= F.date_sub(date_value(as_of), 30))
     return recent.groupBy("order_date").agg(
         F.sum("gross_revenue").alias("daily_gross_revenue"),
         F.sum("net_revenue").alias("daily_net_revenue"),
@@ -38,7 +37,7 @@ def revenue_last_30d(daily_revenue: DataFrame, as_of) -> DataFrame:
 
 def revenue_by_channel_90d(daily_revenue: DataFrame, as_of) -> DataFrame:
     """Revenue, orders, discounts and active days per channel over the last 90 days."""
-    recent = daily_revenue.where(F.col("order_date") >= F.date_sub(_date_lit(as_of), 90))
+    recent = daily_revenue.where(F.col("order_date") >= F.date_sub(date_value(as_of), 90))
     return recent.groupBy("channel").agg(
         F.count_distinct("order_date").alias("active_days"),
         F.sum("total_orders").alias("total_orders"),
@@ -85,7 +84,7 @@ def churn_risk_cohort(customer_ltv: DataFrame) -> DataFrame:
 
 def top_products_month(product_performance: DataFrame, as_of, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest attributed revenue in the month of ``as_of``."""
-    month = F.date_format(_date_lit(as_of), "yyyy-MM")
+    month = F.date_format(date_value(as_of), "yyyy-MM")
     return (
         product_performance.where(F.col("year_month") == month)
         .select(
@@ -116,7 +115,7 @@ def stockout_alerts(inventory_health: DataFrame) -> DataFrame:
 
 def carrier_scorecard(fulfillment_kpis: DataFrame, as_of) -> DataFrame:
     """Per-carrier shipments, delays, rates, transit and cost over the last twelve weeks."""
-    recent = fulfillment_kpis.where(F.col("week") >= F.date_sub(_date_lit(as_of), 84))
+    recent = fulfillment_kpis.where(F.col("week") >= F.date_sub(date_value(as_of), 84))
     return recent.groupBy("carrier").agg(
         F.sum("total_shipments").alias("total_shipments"),
         F.sum("delayed_shipments").alias("delayed_shipments"),

@@ -8,12 +8,10 @@ along when present; the other lineage columns are dropped.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.columns import latest_per_key, normalize_enum, tier
+from cartlake.functions.columns import date_value, latest_per_key, normalize_enum, tier
 from cartlake.functions.parse import parse_bool, parse_date, parse_double, parse_int, parse_timestamp
 from cartlake.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
 
@@ -26,14 +24,6 @@ CONTACT_CHANNELS = ["email", "sms", "app", "none"]
 ORDER_STATUSES = ["pending", "confirmed", "shipped", "delivered", "cancelled", "returned"]
 
 
-def _date_lit(as_of) -> Column:
-    if isinstance(as_of, Column):
-        return as_of
-    if isinstance(as_of, str):
-        as_of = _dt.date.fromisoformat(as_of)
-    return F.lit(as_of)
-
-
 def _dedup(raw: DataFrame, table: str, stamp: str) -> DataFrame:
     """Latest version per key by the parsed ``stamp``; lineage columns ride along."""
     cols = RAW_COLUMNS[table]
@@ -69,7 +59,7 @@ def customers_clean(customers: DataFrame, as_of) -> DataFrame:
         parse_timestamp("created_at").alias("created_at"),
         parse_timestamp("updated_at").alias("updated_at"),
         F.concat_ws(" ", F.initcap("first_name"), F.initcap("last_name")).alias("full_name"),
-        F.datediff(_date_lit(as_of), signup).alias("customer_tenure_days"),
+        F.datediff(date_value(as_of), signup).alias("customer_tenure_days"),
         *_lineage(d),
     )
 
@@ -126,7 +116,7 @@ def orders_typed(d: DataFrame, as_of) -> DataFrame:
         dow.alias("order_dow"),
         F.month(order_date).alias("order_month"),
         dow.isin(1, 7).alias("is_weekend"),
-        F.datediff(_date_lit(as_of), order_date).alias("days_since_order"),
+        F.datediff(date_value(as_of), order_date).alias("days_since_order"),
         *_lineage(d),
     )
 
@@ -190,7 +180,7 @@ def inventory_clean(inventory: DataFrame, as_of) -> DataFrame:
         .when(available <= reorder, F.lit("low_stock"))
         .otherwise(F.lit("in_stock")).alias("stock_status"),
         (available <= reorder).alias("needs_reorder"),
-        F.datediff(_date_lit(as_of), restocked).alias("days_since_restock"),
+        F.datediff(date_value(as_of), restocked).alias("days_since_restock"),
         *_lineage(d),
     )
 
