@@ -127,7 +127,20 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame
     ``customers`` is ``customers_clean`` output (one row per customer), so the
     left join never multiplies orders.
     """
-    typed = orders_typed(_dedup(orders, "orders", "updated_at"), as_of)
+    return add_customer_attributes(orders_current(orders, as_of), customers)
+
+
+def orders_current(orders: DataFrame, as_of) -> DataFrame:
+    """Latest version of each order, typed, without customer attributes.
+
+    For consumers that need only order columns, this skips the customer
+    dedup and join that ``orders_enriched`` carries.
+    """
+    return orders_typed(_dedup(orders, "orders", "updated_at"), as_of)
+
+
+def add_customer_attributes(typed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``customer_segment`` and ``customer_state`` from one-row-per-customer ``customers``."""
     attrs = customers.select(
         "customer_id",
         F.col("segment").alias("customer_segment"),

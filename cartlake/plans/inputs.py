@@ -50,9 +50,13 @@ class Sources:
     def products_clean(self) -> DataFrame:
         return silver.products_clean(self.raw("products"))
 
+    @cached_property
+    def orders_current(self) -> DataFrame:
+        return silver.orders_current(self.raw("orders"), self.as_of)
+
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return silver.orders_enriched(self.raw("orders"), self.customers_clean, self.as_of)
+        return silver.add_customer_attributes(self.orders_current, self.customers_clean)
 
     @cached_property
     def payments_validated(self) -> DataFrame:

@@ -65,8 +65,8 @@ def shipments_enriched(spark: SparkSession, source: str, as_of=None) -> DataFram
 def marts(src: Sources) -> dict[str, DataFrame]:
     """The five gold marts over the lazily built silver tables."""
     silver_tables = {n: src.silver(n) for n in (
-        "customers_clean", "products_clean", "orders_enriched", "payments_validated", "inventory_clean",
-        "shipments_enriched")}
+        "customers_clean", "products_clean", "orders_current", "orders_enriched", "payments_validated",
+        "inventory_clean", "shipments_enriched")}
     return layers.gold_marts(silver_tables, src.as_of)
 
 
@@ -107,15 +107,15 @@ def fulfillment_kpis(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def _feature_tables(src: Sources) -> dict[str, DataFrame]:
-    cf = features.customer_features(src.customers_clean, src.orders_enriched, src.payments_validated,
+    cf = features.customer_features(src.customers_clean, src.orders_current, src.payments_validated,
                                     src.clickstream_sessions, src.as_of)
     return {
         "customer_features": cf,
-        "product_features": features.product_features(src.products_clean, src.orders_enriched,
+        "product_features": features.product_features(src.products_clean, src.orders_current,
                                                       src.inventory_clean, src.as_of),
-        "order_risk_features": features.order_risk_features(src.orders_enriched, src.payments_validated, cf,
+        "order_risk_features": features.order_risk_features(src.orders_current, src.payments_validated, cf,
                                                             src.as_of),
-        "delivery_features": features.delivery_features(src.shipments_enriched, src.orders_enriched),
+        "delivery_features": features.delivery_features(src.shipments_enriched, src.orders_current),
     }
 
 
@@ -126,7 +126,7 @@ def _publish_features(spark: SparkSession, source: str, name: str, as_of=None) -
     if name == "order_risk_features":
         write_table(tables["customer_features"], root, "features", "customer_features")
         written = read_table(spark, root, "features", "customer_features")
-        tables[name] = features.order_risk_features(src.orders_enriched, src.payments_validated, written, src.as_of)
+        tables[name] = features.order_risk_features(src.orders_current, src.payments_validated, written, src.as_of)
     stamped = tables[name].withColumns({
         "_feature_snapshot_date": F.lit(src.as_of),
         "_feature_created_at": F.lit(_session.run_timestamp()).cast("timestamp"),
@@ -404,7 +404,7 @@ def _written_features(spark: SparkSession, source: str, as_of=None) -> dict[str,
     write_table(tables["customer_features"], root, "features", "customer_features")
     out = {"customer_features": read_table(spark, root, "features", "customer_features")}
     tables["order_risk_features"] = features.order_risk_features(
-        src.orders_enriched, src.payments_validated, out["customer_features"], src.as_of)
+        src.orders_current, src.payments_validated, out["customer_features"], src.as_of)
     for name in ("product_features", "order_risk_features", "delivery_features"):
         write_table(tables[name], root, "features", name)
         out[name] = read_table(spark, root, "features", name)

@@ -101,13 +101,18 @@ def silver_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def gold_marts(s: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
-    """The five marts over silver tables (lazy)."""
+    """The five marts over silver tables (lazy).
+
+    ``orders_current`` (orders without customer attributes), when given, feeds
+    the marts that need no customer columns.
+    """
+    orders = s.get("orders_current", s["orders_enriched"])
     return {
         "daily_revenue": gold.daily_revenue(s["orders_enriched"], s["payments_validated"]),
-        "customer_ltv": gold.customer_ltv(s["orders_enriched"], s["payments_validated"], s["customers_clean"], as_of),
-        "product_performance": gold.product_performance(s["orders_enriched"], s["products_clean"]),
+        "customer_ltv": gold.customer_ltv(orders, s["payments_validated"], s["customers_clean"], as_of),
+        "product_performance": gold.product_performance(orders, s["products_clean"]),
         "inventory_health": gold.inventory_health(s["inventory_clean"], s["products_clean"]),
-        "fulfillment_kpis": gold.fulfillment_kpis(s["shipments_enriched"], s["orders_enriched"]),
+        "fulfillment_kpis": gold.fulfillment_kpis(s["shipments_enriched"], orders),
     }
 
 

@@ -176,7 +176,7 @@ def known_at(df: DataFrame, stamp: str, day: _dt.date) -> DataFrame:
 def customer_features_as_known(raw: dict[str, DataFrame], day: _dt.date) -> DataFrame:
     """Churn features for ``day`` from only what was known by the end of that day."""
     customers = silver.customers_clean(known_at(raw["customers"], "updated_at", day), day)
-    orders = silver.orders_enriched(known_at(raw["orders"], "updated_at", day), customers, day)
+    orders = silver.orders_current(known_at(raw["orders"], "updated_at", day), day)
     orders = orders.where(F.col("order_date") <= F.lit(day))
     payments = silver.payments_validated(known_at(raw["payments"], "updated_at", day))
     events = silver.clickstream_sessions(known_at(raw["clickstream"], "created_at", day))
