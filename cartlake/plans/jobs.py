@@ -531,8 +531,32 @@ def layer_sql_catalog(spark: SparkSession, source: str, as_of=None) -> DataFrame
     return layers.register_layers(spark, full_lake(spark, source, as_of))
 
 
+def log_table_stats(spark: SparkSession, root: str, audit_path: str, run_id: str,
+                    run_ts: _dt.datetime) -> DataFrame:
+    """Row and column counts of the expected tables under ``root``; unreadable ones are logged.
+
+    Each unreadable table gets a ``table_stats_error`` audit event; the job
+    itself never fails on them.
+    """
+    stats = audit.table_stats(spark, root)
+    write_table(stats, root, "audit", "table_stats")
+    written = read_table(spark, root, "audit", "table_stats")
+    errors = written.where(F.col("row_count") < 0).select("layer", "table_name", "row_count")
+    try:
+        existing = spark.read.parquet(audit_path)
+    except Exception:
+        existing = None
+    if not errors.isEmpty():
+        audit.append_audit_events(audit.new_events(existing, errors, None, run_id, run_ts), audit_path)
+    return written
+
+
 def table_stats(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    return audit.table_stats(spark, full_lake(spark, source, as_of))
+    """Row and column count of every expected table after a full run, tolerating unreadable ones."""
+    root = full_lake(spark, source, as_of)
+    audit_path = f"{root}/audit/audit_events"
+    spark.read.parquet(f"{source}/audit_events.parquet").write.mode("overwrite").parquet(audit_path)
+    return log_table_stats(spark, root, audit_path, _session.new_batch_id(), _session.run_timestamp())
 
 
 def table_inventory(spark: SparkSession, source: str, as_of=None) -> DataFrame:

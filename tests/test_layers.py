@@ -86,6 +86,15 @@ def test_catalogue_stats_and_inventory(spark, lake):
     assert empty == 23
 
 
+def test_unreadable_tables_are_logged_not_raised(spark, tmp_path):
+    root, audit_path = str(tmp_path / "empty-lake"), str(tmp_path / "audit")
+    stats = jobs.log_table_stats(spark, root, audit_path, "run9", dt.datetime(2024, 5, 1)).collect()
+    assert len(stats) == 23 and {(r.row_count, r.column_count) for r in stats} == {(-1, -1)}
+    events = spark.read.parquet(audit_path).collect()
+    assert len(events) == 23 and {e.event_type for e in events} == {"table_stats_error"}
+    assert {e.row_count for e in events} == {-1}
+
+
 def test_scan_csv_pads_short_rows_and_drops_extra_fields(spark, tmp_path):
     from cartlake.sources.raw import scan_csv
 
