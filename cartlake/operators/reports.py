@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.columns import date_value, mean_half_up
+from cartlake.functions.columns import MONEY_DECIMAL, date_value, mean_half_up, money_sum
 
 HIGH_VALUE_TIERS = ["top", "high"]
 ALERT_STATUSES = ["out_of_stock", "low_stock"]
 
 
+def money_total_2(c: str):
+    """Exact sum of a money column, rounded half up to 2 places."""
+    return F.round(F.sum(F.col(c).cast(MONEY_DECIMAL)), 2).cast("double")
+
+
 def _mean2(c: str):
     return F.round(F.avg(c), 2)
 
@@ -26,8 +31,8 @@ def revenue_last_30d(daily_revenue: DataFrame, as_of) -> DataFrame:
     """Daily revenue totals from ``as_of - 30`` on, newest first."""
     recent = daily_revenue.where(F.col("order_date") >= F.date_sub(date_value(as_of), 30))
     return recent.groupBy("order_date").agg(
-        F.sum("gross_revenue").alias("daily_gross_revenue"),
-        F.sum("net_revenue").alias("daily_net_revenue"),
+        money_sum("gross_revenue").alias("daily_gross_revenue"),
+        money_sum("net_revenue").alias("daily_net_revenue"),
         F.sum("total_orders").alias("daily_orders"),
         _mean2("avg_order_value").alias("avg_order_value"),
         F.sum("unique_customers").alias("daily_active_customers"),
@@ -41,9 +46,9 @@ def revenue_by_channel_90d(daily_revenue: DataFrame, as_of) -> DataFrame:
     return recent.groupBy("channel").agg(
         F.count_distinct("order_date").alias("active_days"),
         F.sum("total_orders").alias("total_orders"),
-        F.round(F.sum("gross_revenue"), 2).alias("total_revenue"),
+        money_total_2("gross_revenue").alias("total_revenue"),
         _mean2("avg_order_value").alias("avg_order_value"),
-        F.round(F.sum("total_discounts"), 2).alias("total_discounts"),
+        money_total_2("total_discounts").alias("total_discounts"),
         mean_half_up("discount_rate_pct").alias("avg_discount_pct"),
     ).orderBy(F.col("total_revenue").desc())
 
@@ -122,7 +127,7 @@ def carrier_scorecard(fulfillment_kpis: DataFrame, as_of) -> DataFrame:
         mean_half_up("on_time_rate_pct").alias("avg_on_time_rate_pct"),
         _mean2("avg_transit_days").alias("avg_transit_days"),
         _mean2("avg_delay_days").alias("avg_delay_days"),
-        F.round(F.sum("total_shipping_cost"), 2).alias("total_shipping_cost"),
+        money_total_2("total_shipping_cost").alias("total_shipping_cost"),
         _mean2("avg_shipping_cost").alias("avg_cost_per_shipment"),
     ).orderBy(F.col("avg_on_time_rate_pct").desc())
 
@@ -132,7 +137,7 @@ def weekend_split(daily_revenue: DataFrame) -> DataFrame:
     return daily_revenue.groupBy("is_weekend").agg(
         F.count_distinct("order_date").alias("days"),
         F.sum("total_orders").alias("total_orders"),
-        F.round(F.sum("gross_revenue"), 2).alias("total_revenue"),
+        money_total_2("gross_revenue").alias("total_revenue"),
         _mean2("avg_order_value").alias("avg_order_value"),
         mean_half_up("discount_rate_pct").alias("avg_discount_pct"),
     ).orderBy("is_weekend")
@@ -154,7 +159,7 @@ def mom_growth(daily_revenue: DataFrame) -> DataFrame:
     cheap; it runs after the monthly aggregation, never over raw rows.
     """
     monthly = daily_revenue.groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month")).agg(
-        F.round(F.sum("gross_revenue"), 2).alias("gross_revenue"),
+        money_total_2("gross_revenue").alias("gross_revenue"),
         F.sum("total_orders").alias("total_orders"),
     )
     w = Window.orderBy(F.col("year_month").asc_nulls_first())

@@ -31,7 +31,8 @@ def mean_half_up(c: str, places: int = 2, scale: int = 2) -> str:
 
 
 REVENUE_LAST_30D_SQL = over("daily_revenue", DAILY_REVENUE_SQL, f"""
-SELECT order_date, SUM(gross_revenue) AS daily_gross_revenue, SUM(net_revenue) AS daily_net_revenue,
+SELECT order_date, CAST(SUM(CAST(gross_revenue AS DECIMAL(22,4))) AS DOUBLE) AS daily_gross_revenue,
+       CAST(SUM(CAST(net_revenue AS DECIMAL(22,4))) AS DOUBLE) AS daily_net_revenue,
        SUM(total_orders) AS daily_orders, round(AVG(avg_order_value), 2) AS avg_order_value,
        SUM(unique_customers) AS daily_active_customers, {mean_half_up('discount_rate_pct')} AS avg_discount_rate_pct
 FROM daily_revenue WHERE order_date >= DATE '{AS_OF}' - 30 GROUP BY order_date ORDER BY order_date DESC
@@ -39,8 +40,8 @@ FROM daily_revenue WHERE order_date >= DATE '{AS_OF}' - 30 GROUP BY order_date O
 
 REVENUE_BY_CHANNEL_90D_SQL = over("daily_revenue", DAILY_REVENUE_SQL, f"""
 SELECT channel, COUNT(DISTINCT order_date) AS active_days, SUM(total_orders) AS total_orders,
-       round(SUM(gross_revenue), 2) AS total_revenue, round(AVG(avg_order_value), 2) AS avg_order_value,
-       round(SUM(total_discounts), 2) AS total_discounts, {mean_half_up('discount_rate_pct')} AS avg_discount_pct
+       CAST(round(SUM(CAST(gross_revenue AS DECIMAL(22,4))), 2) AS DOUBLE) AS total_revenue, round(AVG(avg_order_value), 2) AS avg_order_value,
+       CAST(round(SUM(CAST(total_discounts AS DECIMAL(22,4))), 2) AS DOUBLE) AS total_discounts, {mean_half_up('discount_rate_pct')} AS avg_discount_pct
 FROM daily_revenue WHERE order_date >= DATE '{AS_OF}' - 90 GROUP BY channel ORDER BY total_revenue DESC
 """)
 
@@ -79,21 +80,21 @@ ORDER BY overall_stock_status, total_qty_available
 CARRIER_SCORECARD_SQL = over("fulfillment_kpis", FULFILLMENT_KPIS_SQL, f"""
 SELECT carrier, SUM(total_shipments) AS total_shipments, SUM(delayed_shipments) AS delayed_shipments,
        {mean_half_up('on_time_rate_pct')} AS avg_on_time_rate_pct, round(AVG(avg_transit_days), 2) AS avg_transit_days,
-       round(AVG(avg_delay_days), 2) AS avg_delay_days, round(SUM(total_shipping_cost), 2) AS total_shipping_cost,
+       round(AVG(avg_delay_days), 2) AS avg_delay_days, CAST(round(SUM(CAST(total_shipping_cost AS DECIMAL(22,4))), 2) AS DOUBLE) AS total_shipping_cost,
        round(AVG(avg_shipping_cost), 2) AS avg_cost_per_shipment
 FROM fulfillment_kpis WHERE week >= DATE '{AS_OF}' - 84 GROUP BY carrier ORDER BY avg_on_time_rate_pct DESC
 """)
 
 WEEKEND_SPLIT_SQL = over("daily_revenue", DAILY_REVENUE_SQL, f"""
 SELECT is_weekend, COUNT(DISTINCT order_date) AS days, SUM(total_orders) AS total_orders,
-       round(SUM(gross_revenue), 2) AS total_revenue, round(AVG(avg_order_value), 2) AS avg_order_value,
+       CAST(round(SUM(CAST(gross_revenue AS DECIMAL(22,4))), 2) AS DOUBLE) AS total_revenue, round(AVG(avg_order_value), 2) AS avg_order_value,
        {mean_half_up('discount_rate_pct')} AS avg_discount_pct
 FROM daily_revenue GROUP BY is_weekend ORDER BY is_weekend
 """)
 
 MOM_GROWTH_SQL = over("daily_revenue", DAILY_REVENUE_SQL, """
 , monthly AS (
-  SELECT strftime(order_date, '%Y-%m') AS year_month, round(SUM(gross_revenue), 2) AS gross_revenue,
+  SELECT strftime(order_date, '%Y-%m') AS year_month, CAST(round(SUM(CAST(gross_revenue AS DECIMAL(22,4))), 2) AS DOUBLE) AS gross_revenue,
          SUM(total_orders) AS total_orders
   FROM daily_revenue GROUP BY 1
 ), lagged AS (
