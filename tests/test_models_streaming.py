@@ -41,6 +41,21 @@ def test_label_and_leaking_columns_are_not_inputs(synthetic):
     assert "is_churned" not in models.feature_columns(df, models.CHURN)
 
 
+@pytest.mark.parametrize("folder,table,spec_name,bar", [
+    ("sf0.01", "customer_features", "CHURN", 0.65),
+    ("sf0.01", "order_risk_features", "ORDER_ANOMALY", 0.9),
+    ("sf0.1", "delivery_features", "DELIVERY_DELAY", 0.6),
+])
+def test_held_out_accuracy(spark, data_root, folder, table, spec_name, bar):
+    from cartlake.plans import jobs
+
+    spec = getattr(models, spec_name)
+    feats = jobs._written_features(spark, f"{data_root}/{folder}")[table]
+    scores = models.train_and_score(feats, spec)
+    assert scores.count() == feats.count()
+    assert models.holdout_auc(scores, feats, spec) >= bar
+
+
 def _events(spark, rows):
     cols = RAW_COLUMNS["clickstream"]
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], raw_schema("clickstream"))
