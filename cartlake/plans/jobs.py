@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import session as _session
-from cartlake.operators import analytics, audit, features, gold, quality, reports
+from cartlake.operators import analytics, audit, features, quality, reports
 from cartlake.plans import layers
 from cartlake.plans.inputs import Sources, as_date
 from cartlake.sources.raw import read_table, write_table

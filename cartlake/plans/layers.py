@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartlake import session as _session
 from cartlake.operators import features as feat
 from cartlake.operators import gold, silver
-from cartlake.schemas import BRONZE_PARTITIONS, EXTRACT_FILES, LAYER_TABLES, RAW_COLUMNS
+from cartlake.schemas import BRONZE_PARTITIONS, LAYER_TABLES, RAW_COLUMNS
 from cartlake.sources.raw import read_extract, read_table, scan_csv, table_path, write_table
 
 
@@ -202,11 +202,6 @@ def preview(spark: SparkSession, view: str, n: int = 10) -> DataFrame:
     return spark.table(view).limit(n)
 
 
-__all__ = [
-    "add_lineage", "ingest_bronze", "read_bronze", "build_silver", "build_gold", "build_features",
-    "gold_marts", "register_layers", "preview", "EXTRACT_FILES",
-]
-
 
 def materialize_layer(spark: SparkSession, root: str, layer: str, as_of, raw_root: str | None = None) -> DataFrame:
     """Build one layer under ``root`` from the layer below it (bronze needs ``raw_root``)."""

@@ -21,7 +21,7 @@ from cartlake.operators import audit, features, quality, silver
 from cartlake.plans import layers
 from cartlake.plans.inputs import as_date
 from cartlake.schemas import LAYER_TABLES
-from cartlake.sources.raw import read_extract, read_table, table_path, write_table
+from cartlake.sources.raw import read_extract, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -210,5 +210,3 @@ def backfill_from_extracts(spark: SparkSession, raw_root: str, snapshot_dates, p
     cols = ["snapshot_date"] + [c for c in written.columns if c != "snapshot_date"]
     return written.select(*cols)
 
-
-__all__ = ["audited_daily_run", "customer_features_backfill", "backfill_from_extracts", "table_path"]
