@@ -158,42 +158,51 @@ def delivery_features(spark: SparkSession, source: str, as_of=None) -> DataFrame
 # ---------------------------------------------------------------- reports
 
 def revenue_last_30d(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Daily revenue totals from the revenue mart for the last 30 days, newest first."""
     src = Sources(spark, source, as_of)
     return reports.revenue_last_30d(marts(src)["daily_revenue"], src.as_of)
 
 
 def revenue_by_channel_90d(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Revenue, orders, discounts and active days per sales channel over the last 90 days."""
     src = Sources(spark, source, as_of)
     return reports.revenue_by_channel_90d(marts(src)["daily_revenue"], src.as_of)
 
 
 def top_customers(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The twenty customers with the highest lifetime spend."""
     return reports.top_customers(marts(Sources(spark, source, as_of))["customer_ltv"])
 
 
 def churn_risk_cohort(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """High-value customers not marked churned whose last order was 60 to 180 days ago."""
     return reports.churn_risk_cohort(marts(Sources(spark, source, as_of))["customer_ltv"])
 
 
 def top_products_month(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The ten products with the highest attributed revenue in the month of as_of."""
     src = Sources(spark, source, as_of)
     return reports.top_products_month(marts(src)["product_performance"], src.as_of)
 
 
 def stockout_alerts(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Active products that are out of stock or low on stock, for restocking."""
     return reports.stockout_alerts(marts(Sources(spark, source, as_of))["inventory_health"])
 
 
 def carrier_scorecard(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Per-carrier shipments, delays, rates, transit and cost over the last twelve weeks."""
     src = Sources(spark, source, as_of)
     return reports.carrier_scorecard(marts(src)["fulfillment_kpis"], src.as_of)
 
 
 def weekend_split(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Weekend against weekday revenue, orders, order value and discount rate."""
     return reports.weekend_split(marts(Sources(spark, source, as_of))["daily_revenue"])
 
 
 def mom_growth(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Monthly gross revenue and orders with growth against the previous month present."""
     return reports.mom_growth(marts(Sources(spark, source, as_of))["daily_revenue"])
 
 
@@ -216,15 +225,18 @@ def _written_report(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """PASS/WARN/FAIL counts, pass rate and latest check: overall, per table and per rule."""
     return quality.quality_summary(_written_report(spark, source, as_of))
 
 
 def quality_details(spark: SparkSession, source: str, as_of=None, statuses=("WARN", "FAIL"),
                     table: str | None = None) -> DataFrame:
+    """Quality rules with the chosen statuses (default WARN and FAIL), optionally for one table."""
     return quality.quality_details(_written_report(spark, source, as_of), statuses, table)
 
 
 def quality_rollup(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Quality results per table, rule and status with counts, mean metric and latest check."""
     return reports.quality_rollup(_written_report(spark, source, as_of))
 
 
@@ -326,73 +338,90 @@ def _events(spark: SparkSession, source: str) -> DataFrame:
 
 
 def failed_steps(spark: SparkSession, source: str) -> DataFrame:
+    """Failed steps of all runs with error type and message, newest first."""
     return audit.failed_steps(_events(spark, source))
 
 
 def row_count_history(spark: SparkSession, source: str) -> DataFrame:
+    """Row counts of every table per run from the audit log."""
     return audit.row_count_history(_events(spark, source))
 
 
 def quality_failures(spark: SparkSession, source: str) -> DataFrame:
+    """Failed quality rules recorded in the audit log, newest first."""
     return audit.quality_failures(_events(spark, source))
 
 
 def run_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per-run counts of steps, statistics, rows observed, step time and quality results."""
     return audit.run_summary(_events(spark, source))
 
 
 def run_history(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
+    """Audit events of all runs newest first, or of one run in time order."""
     return audit.run_history(_events(spark, source), run_id)
 
 
 def recent_steps(spark: SparkSession, source: str, n: int = 20) -> DataFrame:
+    """The latest records of the plain step log."""
     return audit.recent_steps(spark.read.parquet(f"{source}/step_log.parquet"), n)
 
 
 # ---------------------------------------------------------------- dashboard analytics
 
 def executive_kpis(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """One row of ten headline KPIs across revenue, customers, churn and delivery."""
     m = marts(Sources(spark, source, as_of))
     return analytics.executive_kpis(m["daily_revenue"], m["customer_ltv"], m["fulfillment_kpis"])
 
 
 def revenue_trend(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Gross, net and discounts per day and per month."""
     return analytics.revenue_trend(marts(Sources(spark, source, as_of))["daily_revenue"])
 
 
 def revenue_breakdown(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Gross revenue and orders by channel, customer segment and weekend flag."""
     return analytics.revenue_breakdown(marts(Sources(spark, source, as_of))["daily_revenue"])
 
 
 def customer_distribution(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Customers per segment and per lifetime-value tier."""
     return analytics.customer_distribution(marts(Sources(spark, source, as_of))["customer_ltv"])
 
 
 def high_value_churn_risk(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Top twenty unchurned high-value customers with no order for over sixty days."""
     return analytics.high_value_churn_risk(marts(Sources(spark, source, as_of))["customer_ltv"])
 
 
 def top_products_all_time(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The ten products with the highest attributed revenue over all months."""
     return analytics.top_products_all_time(marts(Sources(spark, source, as_of))["product_performance"])
 
 
 def product_revenue_breakdown(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Attributed revenue by category, by margin bucket, and by month and category."""
     return analytics.product_revenue_breakdown(marts(Sources(spark, source, as_of))["product_performance"])
 
 
 def inventory_breakdown(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Products per overall stock status and stock value per category."""
     return analytics.inventory_breakdown(marts(Sources(spark, source, as_of))["inventory_health"])
 
 
 def stock_alerts(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Count of products needing stock attention and the first thirty of them."""
     return analytics.stock_alerts(marts(Sources(spark, source, as_of))["inventory_health"])
 
 
 def carrier_performance(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Per-carrier shipment totals with a shipment-weighted on-time rate."""
     return analytics.carrier_performance(marts(Sources(spark, source, as_of))["fulfillment_kpis"])
 
 
 def weekly_shipments(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Total, on-time and delayed shipments per week."""
     return analytics.weekly_shipments(marts(Sources(spark, source, as_of))["fulfillment_kpis"])
 
 
@@ -412,26 +441,31 @@ def _written_features(spark: SparkSession, source: str, as_of=None) -> dict[str,
 
 
 def label_rate(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Size, positives and positive rate of each model label, and churn rate per segment."""
     f = _written_features(spark, source, as_of)
     return analytics.label_rate(f["customer_features"], f["order_risk_features"], f["delivery_features"])
 
 
 def category_velocity(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Thirty-day ordered item volume per product category."""
     src = Sources(spark, source, as_of)
     return analytics.category_velocity(_feature_tables(src)["product_features"])
 
 
 def top_velocity_products(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The twenty products with the most ordered items in the last thirty days."""
     src = Sources(spark, source, as_of)
     return analytics.top_velocity_products(_feature_tables(src)["product_features"])
 
 
 def carrier_feature_rate(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Mean carrier on-time rate per encoded carrier in the delivery features."""
     src = Sources(spark, source, as_of)
     return analytics.carrier_feature_rate(_feature_tables(src)["delivery_features"])
 
 
 def histogram(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Equal-width histograms of the dashboard's mart and feature presets."""
     src = Sources(spark, source, as_of)
     f = _written_features(spark, source, as_of)
     return analytics.dashboard_histograms(marts(src)["customer_ltv"], f["customer_features"],
@@ -439,21 +473,25 @@ def histogram(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 
 
 def five_number_summary(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Exact minimum, quartiles, median and maximum of every numeric feature column."""
     _session.shared_dir(spark)
     return analytics.five_number_summary(_written_features(spark, source, as_of))
 
 
 def approx_five_number_summary(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Approximate quartiles with exact count, minimum and maximum of every numeric feature column."""
     return analytics.approx_five_number_summary(_written_features(spark, source, as_of))
 
 
 def column_profile(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Type, NULL count and NULL share of every column of the gold marts and feature tables."""
     src = Sources(spark, source, as_of)
     tables = dict(marts(src)) | _written_features(spark, source, as_of)
     return analytics.column_profile(tables)
 
 
 def scatter_sample(spark: SparkSession, source: str, as_of=None, n: int = 2000) -> DataFrame:
+    """Deterministic samples of complete customer rows for the recency-spend and clicks-spend charts."""
     src = Sources(spark, source, as_of)
     f = _written_features(spark, source, as_of)
     return analytics.scatter_sample(marts(src)["customer_ltv"], f["customer_features"], n)
@@ -495,12 +533,14 @@ def bronze_ingest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Land the extracts as bronze, then build the seven silver tables; one row per table."""
     root = _session.new_run_root(spark, "lake")
     layers.ingest_bronze(spark, source, root)
     return layers.build_silver(spark, root, as_date(as_of))
 
 
 def gold_build(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Land, build silver, then build the five gold marts; one row per mart."""
     root = _session.new_run_root(spark, "lake")
     layers.ingest_bronze(spark, source, root)
     layers.build_silver(spark, root, as_date(as_of))
@@ -508,6 +548,7 @@ def gold_build(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 
 
 def feature_build(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Land, build silver, then build the four feature tables; one row per table."""
     root = _session.new_run_root(spark, "lake")
     layers.ingest_bronze(spark, source, root)
     layers.build_silver(spark, root, as_date(as_of))
@@ -528,6 +569,7 @@ def full_lake(spark: SparkSession, source: str, as_of=None) -> str:
 
 
 def layer_sql_catalog(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Run every layer, register each table as a <layer>__<table> view and list them."""
     return layers.register_layers(spark, full_lake(spark, source, as_of))
 
 
@@ -560,15 +602,18 @@ def table_stats(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Presence, data files, size and last change of the 23 expected tables after a full run."""
     return audit.table_inventory(spark, full_lake(spark, source, as_of))
 
 
 def layer_health(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Availability, files and size per layer and overall after a full run."""
     return audit.layer_health(audit.table_inventory(spark, full_lake(spark, source, as_of)))
 
 
 def table_preview(spark: SparkSession, source: str, as_of=None, view: str = "silver__orders_enriched",
                   n: int = 10) -> DataFrame:
+    """A few rows of one layer table (default silver__orders_enriched, 10 rows)."""
     layer, table = view.split("__", 1)
     root = _session.new_run_root(spark, "lake")
     d = as_date(as_of)
