@@ -48,16 +48,16 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def rows_of_spark(df, digits: int = 9):
+def rows_of_spark(df, digits: int = 17):
     return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
 
 
-def rows_of_sql(con, sql: str, digits: int = 9):
+def rows_of_sql(con, sql: str, digits: int = 17):
     return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same(df, con, sql: str, digits: int = 9, allow_empty: bool = False):
-    """Same column names and the same multiset of rows (floats to ``digits`` significant digits)."""
+def assert_same(df, con, sql: str, digits: int = 17, allow_empty: bool = False):
+    """Same column names and the same multiset of rows (floats to ``digits`` significant digits, exact by default)."""
     got_cols = df.columns
     want_cols = [d[0] for d in con.execute(sql).description]
     assert got_cols == want_cols, f"columns differ:\n{got_cols}\n{want_cols}"

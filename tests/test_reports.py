@@ -11,7 +11,11 @@ def con(sf001):
     return duck(sf001)
 
 
+# A mean of per-row means: the engines add the doubles in different orders.
+LAST_BIT_TOLERANT = {"carrier_performance": 15}
+
+
 @pytest.mark.parametrize("name", list(REPORTS_SQL))
 def test_report_matches_reference_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001, AS_OF)
-    assert_same(df, con, REPORTS_SQL[name])
+    assert_same(df, con, REPORTS_SQL[name], digits=LAST_BIT_TOLERANT.get(name, 17))
