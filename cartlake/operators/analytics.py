@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.functions.columns import NUMERIC_TYPES, clip
+from cartlake.session import shared_dir
 from cartlake.operators.reports import ALERT_STATUSES, HIGH_VALUE_TIERS
 
 # Sort rank of lifetime-value tiers (unlisted tiers get -1).
@@ -340,6 +341,7 @@ def five_number_summary(tables: dict[str, DataFrame], partitions: int | None = N
     """
     values = long_values(tables).where(F.col("x").isNotNull() & ~F.isnan("x"))
     spark = values.sparkSession
+    shared_dir(spark)  # the checkpoint below goes to the cluster's shared folder
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy("table_name", "column_name", "x").agg(F.count(F.lit(1)).alias("c"))
     ranged = counts.repartitionByRange(parts, "table_name", "column_name", "x").withColumn(
