@@ -3,8 +3,9 @@
 Windows are told apart by rolling Rabin-Karp hashes.  A task hashes all windows
 of the texts it reads, settles repeats among them itself, and sends one packed
 list of the rest to each bucket of hash values; so a window that fills the
-corpus arrives at its bucket once per task piece, not once per copy.  Buckets
-report which places repeat, and these are joined to the texts.
+corpus arrives at its bucket once per task piece, not once per copy.  A
+bucket reports which places repeat in one packed list for each home, a group of
+texts by key, where they meet the texts themselves.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np
     # Two texts may meet without white space between them.
     touch = np.unique(offsets[1:-1])
     touch = touch[inside[touch] & inside[touch + 1]]
-    starts = np.sort(np.concatenate((np.flatnonzero(edge & inside[1:]) if len(data) else touch, touch)))
+    starts = np.sort(np.concatenate((np.flatnonzero(edge & inside[1:]), touch)))
     ends = np.sort(np.concatenate((np.flatnonzero(edge & inside[:-1]), touch)))
     words = _rolled(_BYTE_VALUES[data], starts, ends, BYTE_FACTOR)
     first = np.searchsorted(starts, offsets)  # first word of each text
@@ -87,30 +88,40 @@ def _from_planes(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-PLACES = "bucket int, docs binary, versions binary, counts binary, places binary, hashes binary"
+PLACES = "texts binary, counts binary, places binary"
 
 
-def _row(bucket: int, keys: np.ndarray, versions: np.ndarray, owner: np.ndarray, place: np.ndarray, hashes: bytes) -> tuple:
-    """A list of windows, grouped by text: its keys, how many windows each has here, and these."""
+def _packed(keys: np.ndarray, owner: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Places of windows, those of a text together: the texts' keys, how many each has, and the places."""
     new = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-    texts = owner[new]
     steps = np.diff(place, prepend=0)
     steps[new] = place[new]
-    return (bucket, keys[texts].tobytes(), versions[texts].tobytes(), _planes(np.diff(np.append(new, len(owner)))), _planes(steps), hashes)
+    return keys[owner[new]].tobytes(), _planes(np.diff(np.append(new, len(owner)))), _planes(steps)
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys and versions of the texts, number of windows and places (by text) of a packed list."""
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Text key and place of every window of a packed list."""
     counts = _from_planes(row["counts"]).astype(np.int64)
-    sums = np.cumsum(_from_planes(row["places"]), dtype=np.int64)
     starts = np.cumsum(counts) - counts
-    before = np.where(starts > 0, sums[starts - 1], 0)
-    return counts, starts, sums - np.repeat(before, counts)
+    sums = np.cumsum(_from_planes(row["places"]), dtype=np.uint32)
+    before = np.where(starts > 0, sums[starts - 1], np.uint32(0))
+    return np.repeat(np.frombuffer(row["texts"], dtype=np.uint64), counts), sums - np.repeat(before, counts)
 
 
-def _repeated_places(table: pa.Table) -> Iterator[tuple[int, int, bytes]]:
-    """Text key, version and places of all windows of a bucket whose hash occurs more than once."""
+def _all_places(table: pa.Table) -> tuple[list[dict], np.ndarray, np.ndarray]:
     rows = table.to_pylist()
+    found = [_unpacked(r) for r in rows] or [(np.empty(0, np.uint64), np.empty(0, np.uint32))]
+    return rows, *(np.concatenate(x) for x in zip(*found))
+
+
+def _share(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part, of so many equal ones, of all 64-bit values that a hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Text key and place of all windows of a bucket whose hash occurs more than once; lists without hashes are known to repeat."""
+    rows, keys, places = _all_places(table)
     sent = np.frombuffer(b"".join(r["hashes"] for r in rows), dtype=np.uint8).reshape(-1, SENT)
     hashes = np.zeros((len(sent), 8), dtype=np.uint8)
     hashes[:, :SENT] = sent
@@ -119,65 +130,60 @@ def _repeated_places(table: pa.Table) -> Iterator[tuple[int, int, bytes]]:
     same = hashes[order[1:]] == hashes[order[:-1]]
     repeated = np.zeros(len(hashes), dtype=bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    done = 0
-    for row in rows:
-        counts, _, places = _unpacked(row)
-        here = np.ones(len(places), dtype=bool)  # a list without hashes is known to repeat
-        if row["hashes"]:
-            here = repeated[done:done + len(places)]
-            done += len(places)
-        keys, versions = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["versions"], np.int64)
-        left = np.add.reduceat(here, np.cumsum(counts) - counts, dtype=np.int64)
-        ends = np.cumsum(left)
-        hits = places[here].astype("<u4")
-        for i in np.flatnonzero(left).tolist():
-            yield int(keys[i]), int(versions[i]), hits[ends[i] - left[i]:ends[i]].tobytes()
-
-
-def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """key, version and places (packed 32-bit first words) of windows of `docs` (key, version, text) that occur elsewhere too.
+    hashed = np.repeat([bool(r["hashes"]) for r in rows], [len(r["places"]) // 4 for r in rows])
+    here = np.ones(len(keys), dtype=bool)
+    here[hashed] = repeated
+    return keys[here], places[here]
+
+
+def repeated_windows(docs: DataFrame, homes: int, window: int = WINDOW) -> DataFrame:
+    """Packed places of windows of `docs` (key, text) that occur elsewhere too, by home of their text.
 
     There are as many buckets as shuffle partitions, which should grow with the
     corpus as for any shuffle: a bucket's hashes are compared in memory.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = HASHED_BYTES
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", HASHED_BYTES):
-                keys, versions = (piece.column(c).to_numpy() for c in ("key", "version"))
+            for piece in pieces(batch, "text", most):
+                keys = piece.column("key").to_numpy().view(np.uint64)
                 hashes, owner, place = window_hashes(pc.fill_null(piece.column("text").cast(pa.large_binary()), b""), window)
                 if not len(hashes):
                     continue
                 order = np.argsort(hashes, kind="stable")
                 same = np.concatenate(([False], hashes[order[1:]] == hashes[order[:-1]]))
-                known = np.zeros(len(hashes), dtype=bool)
-                known[order] = same | np.append(same[1:], False)
-                one = np.empty(len(hashes), dtype=bool)
-                one[order] = ~same
+                known, one = np.empty((2, len(hashes)), dtype=bool)
+                known[order], one[order] = same | np.append(same[1:], False), ~same
                 rows = []
                 if known.any():
-                    at = np.flatnonzero(known)
-                    rows.append(_row(int(hashes[0] % np.uint64(buckets)), keys, versions, owner[at], place[at], b""))
-                bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+                    rows.append((int(hashes[0] % np.uint64(buckets)), *_packed(keys, owner[known], place[known]), b""))
+                bucket = _share(hashes, buckets)
                 sent = np.flatnonzero(one)
-                sent = sent[np.argsort(bucket[sent].astype(np.int32), kind="stable")]
+                sent = sent[np.argsort(bucket[sent], kind="stable")]
                 cuts = np.searchsorted(bucket[sent], np.arange(buckets + 1, dtype=np.uint64))
-                for b in range(buckets):
+                for b in np.flatnonzero(np.diff(cuts)).tolist():
                     at = sent[cuts[b]:cuts[b + 1]]
-                    if len(at):
-                        low = hashes[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT].tobytes()
-                        rows.append(_row(b, keys, versions, owner[at], place[at], low))
+                    low = hashes[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT].tobytes()
+                    rows.append((b, *_packed(keys, owner[at], place[at]), low))
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                                 names=["bucket", "docs", "versions", "counts", "places", "hashes"])
+                                                 names=["bucket", "texts", "counts", "places", "hashes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        found = list(zip(*_repeated_places(table))) or [(), (), ()]
-        return pa.table({"key": pa.array(found[0], pa.int64()), "version": pa.array(found[1], pa.int64()),
-                         "places": pa.array(found[2], pa.binary())})
+        keys, places = _repeated(table)
+        order = np.argsort(keys, kind="stable")
+        keys, places = keys[order], places[order].astype(np.int64)
+        home = _share(keys, homes)
+        cuts = np.searchsorted(home, np.arange(homes + 1, dtype=np.uint64))
+        texts, owner = np.unique(keys, return_inverse=True)
+        rows = [(h, *_packed(texts, owner[cuts[h]:cuts[h + 1]], places[cuts[h]:cuts[h + 1]])) for h in np.flatnonzero(np.diff(cuts)).tolist()]
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.table([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                        names=["home", "texts", "counts", "places"])
 
-    return docs.mapInArrow(hashed, PLACES).groupBy("bucket").applyInArrow(compare, "key long, version long, places binary")
+    return docs.mapInArrow(hashed, f"bucket int, {PLACES}, hashes binary").groupBy("bucket").applyInArrow(compare, f"home long, {PLACES}")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -189,26 +195,29 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     the other words joined by one space.  Null texts have no words.  Of rows
     alike in doc_id and text each is a copy of the others.
     """
-    prepare(docs.sparkSession)
-    # Texts under one doc_id are told apart by their hash.
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1 << 63)).alias("key"), F.crc32(F.coalesce("text", F.lit(""))).alias("version"), "text")
-    repeats = repeated_windows(rows.drop("doc_id"), window).groupBy("key", "version").agg(F.collect_list("places").alias("places"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                counts, removed, kept = [], [], []
-                for text, places in zip(piece.column("text"), piece.column("places")):
-                    words = (text.as_py() or "").encode().split()
-                    counts.append(len(words))
-                    if places.is_valid and len(places):
-                        starts = np.frombuffer(b"".join(places.as_py()), dtype="<u4")
-                        change = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
-                        words = [words[i] for i in np.flatnonzero(np.cumsum(change)[:len(words)] == 0)]
-                    removed.append(counts[-1] - len(words))
-                    kept.append(b" ".join(words).decode())
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(counts), pa.array(removed), pa.array(kept, pa.string())],
-                                                 names=["doc_id", "n_words", "n_removed", "kept"])
-
-    return rows.join(repeats, ["key", "version"], "left").select("doc_id", "text", "places").mapInArrow(
-        cut, rows.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept")).schema)
+    homes = 2 * int(prepare(docs.sparkSession).conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
+    home = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * homes, 32)
+
+    def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        keys = texts.column("key").to_numpy().view(np.uint64)
+        _, hit, places = _all_places(repeats)
+        order = np.argsort(hit, kind="stable")
+        places = places[order].astype(np.int64)
+        first, end = (np.searchsorted(hit[order], keys, side=s).tolist() for s in ("left", "right"))
+        counts, removed, kept = [], [], []
+        for text, a, b in zip(texts.column("text"), first, end):
+            words = (text.as_py() or "").encode().split()
+            counts.append(len(words))
+            if a < b:
+                n = len(words) + 1
+                covered = np.cumsum(np.bincount(places[a:b], minlength=n) - np.bincount(places[a:b] + window, minlength=n))[:-1]
+                words = [words[i] for i in np.flatnonzero(covered == 0).tolist()]
+            removed.append(counts[-1] - len(words))
+            kept.append(b" ".join(words).decode())
+        return pa.table([texts.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                        names=["doc_id", "n_words", "n_removed", "kept"])
+
+    result = rows.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept"))
+    repeats = repeated_windows(rows.drop("doc_id"), homes, window)
+    return rows.withColumn("home", home).groupBy("home").cogroup(repeats.groupBy("home")).applyInArrow(cut, result.schema)

@@ -65,7 +65,7 @@ def test_tiles_connect_all_near_codes(seed):
     codes = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
     near = codes[rng.integers(0, 40, 1500)] ^ (np.uint64(1) << rng.integers(0, 64, 1500, dtype=np.uint64))
     codes = np.unique(np.concatenate((codes, near)))
-    left, right = codes[::2], codes[1::2]
+    left, right = codes[::2].copy(), codes[1::2].copy()
     a, b = simhash.near_pairs(left, right, 3)
     assert len(a) < len(codes)
     expected = roots_of((int(x), int(y)) for x in left for y in right if int(x ^ y).bit_count() <= 3)
