@@ -78,7 +78,7 @@ def test_one_of_each_group_stays(spark):
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs).collect()}
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in groups})
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted({c for _, c in groups}, key=str)
 
 
 def test_no_documents(spark):
