@@ -277,8 +277,11 @@ def histogram(values: DataFrame) -> DataFrame:
     stats = values.groupBy("preset").agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
     j = values.join(F.broadcast(stats), "preset")
     span = F.col("_hi") - F.col("_lo")
-    raw_bin = F.floor((F.col("x") - F.col("_lo")) / span * F.col("bins")).cast("int") + 1
-    bin_ = F.when(span == 0, F.lit(1)).otherwise(F.least(raw_bin, F.col("bins")))
+    near = F.floor((F.col("x") - F.col("_lo")) / span * F.col("bins")).cast("int") + 1
+    # Rounding may put a value beside an edge one bin off: the edges decide.
+    edge = lambda n: F.col("_lo") + n * (span / F.col("bins"))
+    raw_bin = F.when(F.col("x") < edge(near - 1), near - 1).when(F.col("x") >= edge(near), near + 1).otherwise(near)
+    bin_ = F.when(span == 0, F.lit(1)).otherwise(F.greatest(F.lit(1), F.least(raw_bin, F.col("bins"))))
     counted = j.groupBy("preset", "group", bin_.alias("bin"), "bins", "_lo", "_hi").agg(
         F.count(F.lit(1)).alias("count"))
     width = (F.col("_hi") - F.col("_lo")) / F.col("bins")

@@ -178,11 +178,9 @@ def order_risk_features(orders: DataFrame, payments: DataFrame, customer_feats:
     )
     pays = payments.select("order_id", "payment_id", "payment_method", "payment_lag_minutes", "is_failed")
     feats = customer_feats.select("customer_id", "segment_encoded", "customer_tenure_days")
-    j = (
-        orders.join(pays, "order_id", "left")
-        .join(baseline, "customer_id", "left")
-        .join(feats, "customer_id", "left")
-    )
+    # Customer tables first: orders then meet customers in one join, whose hot customers can be split.
+    per_customer = baseline.join(feats, "customer_id", "full")
+    j = orders.join(pays, "order_id", "left").join(per_customer, "customer_id", "left")
     std = F.col("cust_stddev_order")
     subtotal = F.col("subtotal")
     out = j.select(
@@ -206,19 +204,21 @@ def order_risk_features(orders: DataFrame, payments: DataFrame, customer_feats:
     return fill_zero(out)
 
 
-def delivery_features(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def delivery_features(shipments: DataFrame, orders: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Delay model inputs per shipment; label ``is_delayed`` (0/1).
 
     ``delay_days`` is carried for analysis although it reveals the label; a
     model must not use it.  Carrier and warehouse statistics are one row per
-    carrier or warehouse text, joined back to every shipment.
+    carrier or warehouse text, joined back to every shipment; they are taken
+    over ``known`` shipments, by default all.
     """
-    carrier_stats = shipments.where(F.col("status") == "delivered").groupBy("carrier").agg(
+    known = shipments if known is None else known
+    carrier_stats = known.where(F.col("status") == "delivered").groupBy("carrier").agg(
         F.avg(F.col("on_time").cast("int")).alias("carrier_ontime_rate"),
         F.avg("transit_days").alias("carrier_avg_transit"),
         F.avg("delay_days").alias("carrier_avg_delay"),
     )
-    warehouse_stats = shipments.groupBy("origin_warehouse").agg(
+    warehouse_stats = known.groupBy("origin_warehouse").agg(
         F.avg(F.col("is_delayed").cast("int")).alias("wh_delay_rate"),
     )
     order_attrs = orders.select("order_id", "num_items", "total_amount", "channel")

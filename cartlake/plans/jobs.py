@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from cartlake import session as _session
 from cartlake.operators import analytics, audit, features, quality, reports
 from cartlake.plans import layers
 from cartlake.plans.inputs import Sources, as_date
+from cartlake.schemas import LAYER_TABLES
 from cartlake.sources.raw import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -62,12 +65,9 @@ def shipments_enriched(spark: SparkSession, source: str, as_of=None) -> DataFram
 
 # ---------------------------------------------------------------- gold
 
-def marts(src: Sources) -> dict[str, DataFrame]:
-    """The five gold marts over the lazily built silver tables."""
-    silver_tables = {n: src.silver(n) for n in (
-        "customers_clean", "products_clean", "orders_current", "orders_enriched", "payments_validated",
-        "inventory_clean", "shipments_enriched")}
-    return layers.gold_marts(silver_tables, src.as_of)
+def marts(src: Sources) -> layers.BuiltOnUse:
+    """The five gold marts over the silver tables; only what is used is planned."""
+    return layers.gold_marts(src.silver, src.as_of, "orders_current")
 
 
 def _publish_gold(spark: SparkSession, source: str, name: str, as_of=None) -> DataFrame:
@@ -106,27 +106,27 @@ def fulfillment_kpis(spark: SparkSession, source: str, as_of=None) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 
-def _feature_tables(src: Sources) -> dict[str, DataFrame]:
-    cf = features.customer_features(src.customers_clean, src.orders_current, src.payments_validated,
-                                    src.clickstream_sessions, src.as_of)
-    return {
-        "customer_features": cf,
-        "product_features": features.product_features(src.products_clean, src.orders_current,
-                                                      src.inventory_clean, src.as_of),
-        "order_risk_features": features.order_risk_features(src.orders_current, src.payments_validated, cf,
-                                                            src.as_of),
-        "delivery_features": features.delivery_features(src.shipments_enriched, src.orders_current),
-    }
+def _feature_tables(src: Sources, customer_feats: Callable[[], DataFrame] | None = None) -> layers.BuiltOnUse:
+    """The four feature tables; order risk reads ``customer_feats``, by default the customer features as planned."""
+    tables = layers.BuiltOnUse({
+        "customer_features": lambda: features.customer_features(
+            src.customers_clean, src.orders_current, src.payments_validated, src.clickstream_sessions, src.as_of),
+        "product_features": lambda: features.product_features(
+            src.products_clean, src.orders_current, src.inventory_clean, src.as_of),
+        "order_risk_features": lambda: features.order_risk_features(
+            src.orders_current, src.payments_validated,
+            customer_feats() if customer_feats else tables["customer_features"], src.as_of),
+        "delivery_features": lambda: features.delivery_features(src.shipments_enriched, src.orders_current),
+    })
+    return tables
 
 
 def _publish_features(spark: SparkSession, source: str, name: str, as_of=None) -> DataFrame:
     src = Sources(spark, source, as_of)
     root = _session.new_run_root(spark, "features")
-    tables = _feature_tables(src)
+    tables = _feature_tables(src, lambda: read_table(spark, root, "features", "customer_features"))
     if name == "order_risk_features":
         write_table(tables["customer_features"], root, "features", "customer_features")
-        written = read_table(spark, root, "features", "customer_features")
-        tables[name] = features.order_risk_features(src.orders_current, src.payments_validated, written, src.as_of)
     stamped = tables[name].withColumns({
         "_feature_snapshot_date": F.lit(src.as_of),
         "_feature_created_at": F.lit(_session.run_timestamp()).cast("timestamp"),
@@ -256,10 +256,7 @@ def run_quality_gate(spark: SparkSession, report: DataFrame, root: str, audit_pa
     """
     write_table(report, root, "gold", "quality_report")
     written = read_table(spark, root, "gold", "quality_report")
-    try:
-        existing = spark.read.parquet(audit_path)
-    except Exception:
-        existing = None
+    existing = _session.read_if_exists(spark, audit_path)
     audit.append_audit_events(audit.new_events(existing, None, written, run_id, run_ts), audit_path)
     summary = quality.gate_summary(written)
     if raise_on_failure:
@@ -278,14 +275,10 @@ def _lake_with_audit(spark: SparkSession, source: str) -> tuple[str, str]:
 
 
 def quality_gate(spark: SparkSession, source: str, as_of=None) -> DataFrame:
-    """Publish the quality report and its audit events; return the gate summary.
-
-    This entry point reports a failing gate in ``gate_passed`` instead of
-    raising; ``run_quality_gate`` raises after publishing.
-    """
+    """Publish the quality report and its audit events, then fail if any rule failed; returns the gate summary."""
     root, audit_path = _lake_with_audit(spark, source)
     return run_quality_gate(spark, quality_report(spark, source, as_of), root, audit_path,
-                            _session.new_batch_id(), _session.run_timestamp(), raise_on_failure=False)
+                            _session.new_batch_id(), _session.run_timestamp())
 
 
 def append_audit_events(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -301,7 +294,7 @@ def append_audit_events(spark: SparkSession, source: str, as_of=None) -> DataFra
         write_table(src.silver(name), root, "silver", name)
     written = {n: read_table(spark, root, "silver", n) for n in quality.STANDARD_SUITE}
     stats = layers.table_counts(spark, root, "silver", list(quality.STANDARD_SUITE))
-    report = quality.quality_report(written, run_ts.isoformat())
+    report = quality.quality_report(written, _session.iso_text(run_ts))
     existing = spark.read.parquet(audit_path)
     events = audit.new_events(existing, stats, report, run_id, run_ts)
     write_table(events, root, "audit", "pending_events")
@@ -425,18 +418,16 @@ def weekly_shipments(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     return analytics.weekly_shipments(marts(Sources(spark, source, as_of))["fulfillment_kpis"])
 
 
-def _written_features(spark: SparkSession, source: str, as_of=None) -> dict[str, DataFrame]:
-    """All four feature tables written once under a fresh folder and read back."""
-    src = Sources(spark, source, as_of)
+def _written_features(spark: SparkSession, source: str, as_of=None) -> layers.BuiltOnUse:
+    """The feature tables; each is written under a fresh folder and read back when it is first asked for."""
     root = _session.new_run_root(spark, "features")
-    tables = _feature_tables(src)
-    write_table(tables["customer_features"], root, "features", "customer_features")
-    out = {"customer_features": read_table(spark, root, "features", "customer_features")}
-    tables["order_risk_features"] = features.order_risk_features(
-        src.orders_current, src.payments_validated, out["customer_features"], src.as_of)
-    for name in ("product_features", "order_risk_features", "delivery_features"):
+
+    def written(name: str) -> DataFrame:
         write_table(tables[name], root, "features", name)
-        out[name] = read_table(spark, root, "features", name)
+        return read_table(spark, root, "features", name)
+
+    out = layers.BuiltOnUse({name: partial(written, name) for name in LAYER_TABLES["features"]})
+    tables = _feature_tables(Sources(spark, source, as_of), lambda: out["customer_features"])
     return out
 
 
@@ -503,7 +494,13 @@ def _scores(spark: SparkSession, source: str, table: str, spec_name: str, as_of=
     from cartlake.operators import models
 
     spec = getattr(models, spec_name)
-    feats = _written_features(spark, source, as_of)[table]
+    if table == "delivery_features":
+        # Carrier and warehouse statistics tell about labels, so they come from training rows only.
+        src = Sources(spark, source, as_of)
+        known = src.shipments_enriched.where(~models.is_holdout(spec.holdout_key))
+        feats = features.delivery_features(src.shipments_enriched, src.orders_current, known)
+    else:
+        feats = _written_features(spark, source, as_of)[table]
     root = _session.new_run_root(spark, "models")
     write_table(models.train_and_score(feats, spec), root, "models", spec.score)
     return read_table(spark, root, "models", spec.score)
@@ -584,10 +581,7 @@ def log_table_stats(spark: SparkSession, root: str, audit_path: str, run_id: str
     write_table(stats, root, "audit", "table_stats")
     written = read_table(spark, root, "audit", "table_stats")
     errors = written.where(F.col("row_count") < 0).select("layer", "table_name", "row_count")
-    try:
-        existing = spark.read.parquet(audit_path)
-    except Exception:
-        existing = None
+    existing = _session.read_if_exists(spark, audit_path)
     if not errors.isEmpty():
         audit.append_audit_events(audit.new_events(existing, errors, None, run_id, run_ts), audit_path)
     return written

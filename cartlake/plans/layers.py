@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlake import session as _session
 from cartlake.operators import features as feat
@@ -36,7 +38,7 @@ def add_lineage(df: DataFrame, table: str, batch_id: str, ingested_at: _dt.datet
         "_source_table": F.lit(table),
         "_source_file": F.lit(f"{table}.csv"),
         "_batch_id": F.lit(batch_id),
-        "_ingested_at": F.lit(ingested_at.isoformat()),
+        "_ingested_at": F.lit(_session.iso_text(ingested_at)),
         "_ingestion_date": F.lit(ingested_at.date().isoformat()),
     })
 
@@ -67,7 +69,10 @@ def ingest_bronze(spark: SparkSession, raw_root: str, root: str, tables=None, fm
 
 def read_bronze(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A bronze table with its text columns in file order (partition columns moved back in place)."""
+    # With a stated schema a partition column stays text: 007 isn't read as 7.
     df = read_table(spark, root, "bronze", table)
+    df = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in df.columns])).parquet(
+        table_path(root, "bronze", table))
     extra = [c for c in df.columns if c not in RAW_COLUMNS[table]]
     return df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS[table]], *extra)
 
@@ -100,27 +105,45 @@ def silver_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, "silver", t) for t in LAYER_TABLES["silver"]}
 
 
-def gold_marts(s: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
-    """The five marts over silver tables (lazy).
+class BuiltOnUse(Mapping):
+    """Named tables of which each is planned when it is first asked for."""
 
-    ``orders_current`` (orders without customer attributes), when given, feeds
-    the marts that need no customer columns.
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders, self._built = builders, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def gold_marts(silver_table: Callable[[str], DataFrame], as_of, orders: str = "orders_enriched") -> BuiltOnUse:
+    """The five marts over silver tables, which ``silver_table`` gives by name.
+
+    ``orders`` names the table that feeds the marts that need no customer
+    columns; ``orders_current`` has none.
     """
-    orders = s.get("orders_current", s["orders_enriched"])
-    return {
-        "daily_revenue": gold.daily_revenue(s["orders_enriched"], s["payments_validated"]),
-        "customer_ltv": gold.customer_ltv(orders, s["payments_validated"], s["customers_clean"], as_of),
-        "product_performance": gold.product_performance(orders, s["products_clean"]),
-        "inventory_health": gold.inventory_health(s["inventory_clean"], s["products_clean"]),
-        "fulfillment_kpis": gold.fulfillment_kpis(s["shipments_enriched"], orders),
-    }
+    s = silver_table
+    return BuiltOnUse({
+        "daily_revenue": lambda: gold.daily_revenue(s("orders_enriched"), s("payments_validated")),
+        "customer_ltv": lambda: gold.customer_ltv(s(orders), s("payments_validated"), s("customers_clean"), as_of),
+        "product_performance": lambda: gold.product_performance(s(orders), s("products_clean")),
+        "inventory_health": lambda: gold.inventory_health(s("inventory_clean"), s("products_clean")),
+        "fulfillment_kpis": lambda: gold.fulfillment_kpis(s("shipments_enriched"), s(orders)),
+    })
 
 
 def build_gold(spark: SparkSession, root: str, as_of, run_ts: _dt.datetime | None = None, tables=None) -> DataFrame:
     """Build the five gold marts from the silver tables as written."""
     _session.prepare(spark)
     run_ts = run_ts or _session.run_timestamp()
-    marts = gold_marts(silver_inputs(spark, root), as_of)
+    marts = gold_marts(lambda t: read_table(spark, root, "silver", t), as_of)
     rows = []
     for name in tables or LAYER_TABLES["gold"]:
         write_table(marts[name].withColumn("_gold_updated_at", F.lit(run_ts).cast("timestamp")), root, "gold", name)
@@ -181,11 +204,11 @@ def register_layers(spark: SparkSession, root: str) -> DataFrame:
     candidates = [(layer, t) for layer, ts in LAYER_TABLES.items() for t in ts] + [("gold", "quality_report")]
     parts = []
     for layer, t in candidates:
-        try:
-            df = spark.read.parquet(table_path(root, layer, t))
-        except Exception:
-            continue
         view = f"{layer}__{t}"
+        df = _session.read_if_exists(spark, table_path(root, layer, t))
+        if df is None:
+            spark.catalog.dropTempView(view)  # one of another lake may still be there
+            continue
         df.createOrReplaceTempView(view)
         parts.append(spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(view).alias("view_name"), F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count"))

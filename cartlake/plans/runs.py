@@ -40,15 +40,13 @@ class AuditTrail:
         self.pending: list[dict] = []
 
     def emit(self, event_type: str, **fields) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = _dt.datetime.now(_dt.timezone.utc)
         self.pending.append({"run_id": self.run_id, "event_type": event_type, "ts": now,
                              "pipeline": self.pipeline, **fields})
 
     def _next_id(self) -> int:
-        try:
-            top = self.spark.read.parquet(self.path).agg(F.max("id")).first()[0]
-        except Exception:
-            top = None
+        log_so_far = _session.read_if_exists(self.spark, self.path)
+        top = log_so_far.agg(F.max("id")).first()[0] if log_so_far is not None else None
         return (top or 0) + 1
 
     def flush(self) -> bool:
@@ -136,10 +134,10 @@ def audited_daily_run(spark: SparkSession, raw_root: str, root: str, audit_path:
             step("gold", t, lambda t=t: layers.build_gold(spark, root, as_of, run_ts, [t]))
         stats("gold")
         report = quality.quality_report({n: read_table(spark, root, "silver", n) for n in quality.STANDARD_SUITE},
-                                        run_ts.isoformat())
+                                        _session.iso_text(run_ts))
         write_table(report, root, "gold", "quality_report")
         written = read_table(spark, root, "gold", "quality_report")
-        existing = spark.read.parquet(audit_path) if _exists(spark, audit_path) else None
+        existing = _session.read_if_exists(spark, audit_path)
         trail.append_frame(audit.new_events(existing, None, written, run_id, run_ts))
         failed = written.where(F.col("status") == "FAIL").count()
         if failed:
@@ -159,18 +157,10 @@ def audited_daily_run(spark: SparkSession, raw_root: str, root: str, audit_path:
     return finish()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def known_at(df: DataFrame, stamp: str, day: _dt.date) -> DataFrame:
     """Rows whose parsed ``stamp`` is on or before the end of ``day`` (unparsable stamps excluded)."""
-    end = _dt.datetime.combine(day, _dt.time(23, 59, 59))
-    return df.where(parse_timestamp(F.col(stamp)) <= F.lit(end))
+    next_day = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
+    return df.where(parse_timestamp(F.col(stamp)) < F.lit(next_day))
 
 
 def customer_features_as_known(raw: dict[str, DataFrame], day: _dt.date) -> DataFrame:

@@ -7,7 +7,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Business timestamps carry no zone and are read as UTC; hours, weekdays and
 # day boundaries are therefore taken in UTC whatever the machine's zone is.
@@ -39,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every "
                 "executor can reach"
@@ -58,8 +59,23 @@ def new_run_root(spark: SparkSession, label: str = "lake") -> str:
 
 
 def run_timestamp() -> _dt.datetime:
-    """Processing time of a run, UTC, whole seconds."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    """Processing time of a run, whole seconds, with its zone (UTC): Spark reads a time without one in the machine's."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+
+
+def iso_text(moment: _dt.datetime) -> str:
+    """A moment as text in UTC, without a zone, as the extracts write theirs."""
+    return moment.astimezone(_dt.timezone.utc).replace(tzinfo=None).isoformat() if moment.tzinfo else moment.isoformat()
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; any other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def new_batch_id() -> str:

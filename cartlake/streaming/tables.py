@@ -8,7 +8,7 @@ from cartlake import session as _session
 from cartlake.operators import silver
 from cartlake.plans.inputs import DEFAULT_AS_OF
 from cartlake.schemas import RAW_COLUMNS
-from cartlake.streaming.upsert import DEFAULT_BUCKETS, read_current, run_upsert_stream
+from cartlake.streaming.upsert import read_current, run_upsert_stream
 
 ORDER_COLUMNS = RAW_COLUMNS["orders"]
 
@@ -23,24 +23,22 @@ def orders_current_typer(df: DataFrame) -> DataFrame:
 
 
 def ingest_clickstream(spark: SparkSession, input_dir: str, table_path: str, checkpoint: str,
-                       buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Stream arriving clickstream files into the silver clickstream table (one row per event).
 
     A late copy replaces the stored event only if its ``created_at`` is later.
     """
     _session.prepare(spark)
     return run_upsert_stream(spark, input_dir, "clickstream", "created_at", clickstream_typer, table_path,
-                             checkpoint, buckets, max_files_per_trigger, available_now)
+                             checkpoint, max_files_per_trigger, available_now)
 
 
 def upsert_orders(spark: SparkSession, input_dir: str, table_path: str, checkpoint: str,
-                  buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                  available_now: bool = True):
+                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Stream the order change feed into the current orders table (latest version per order)."""
     _session.prepare(spark)
     return run_upsert_stream(spark, input_dir, "orders", "updated_at", orders_current_typer, table_path,
-                             checkpoint, buckets, max_files_per_trigger, available_now)
+                             checkpoint, max_files_per_trigger, available_now)
 
 
 __all__ = ["ingest_clickstream", "upsert_orders", "read_current"]

@@ -1,23 +1,24 @@
 """Incremental "latest version wins" upserts for Structured Streaming.
 
-A stream of raw change rows (all text) is merged, micro-batch by micro-batch,
-into a current table that holds one typed row per key.  The table is
-partitioned by a hash bucket of the key; each micro-batch rewrites only the
-buckets it touches (dynamic partition overwrite), so the cost of a batch
-grows with the batch, not with the table.
-
-The merge keeps, per key, the version with the greatest ordering struct
-(parsed stamp, then the raw columns as text), exactly as the batch silver
-operators choose.  Because that choice is a pure maximum, merging a batch
-twice gives the same table: a micro-batch replayed after a crash or restart
-never loses or doubles a row, and the checkpoint's progress log makes the
-restarted stream resume after the last committed batch.  No per-key state is
-held in the streaming engine, so nothing grows with the number of keys.
+Each micro-batch of raw change rows (all text) is typed and written to a folder
+of its own, and nothing that was written before is touched.  The current table
+is read as the latest version per key over these folders.  A batch that is
+replayed after a crash rewrites only its own folder, so no crash can lose or
+double a row, and a batch costs what its own rows cost.
+
+Reading grows with the number of versions kept, so `compact` now and then
+merges all batches so far into one folder.  Readers turn to it when a marker,
+written last, names it; until then they use the batches.  Older folders stay
+for readers that have already begun.
+
+The version kept per key is the one with the greatest ordering struct (parsed
+stamp, then the raw columns as text), exactly as the batch silver operators
+choose.
 """
 
 from __future__ import annotations
 
-import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,10 +26,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.parse import parse_timestamp
 from cartlake.schemas import RAW_COLUMNS, raw_schema
-
-log = logging.getLogger(__name__)
-
-DEFAULT_BUCKETS = 64
+from cartlake.session import read_if_exists
 
 
 def version_order(table: str, stamp: str):
@@ -37,40 +35,55 @@ def version_order(table: str, stamp: str):
     return F.struct(parse_timestamp(F.col(stamp)).alias("stamp"), *[F.col(c) for c in cols[1:]])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def merge_batch(batch: DataFrame, table: str, stamp: str, typer: Callable[[DataFrame], DataFrame],
-                table_path: str, staging_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of raw change rows into the current table at ``table_path``."""
-    spark = batch.sparkSession
-    key = RAW_COLUMNS[table][0]
-    incoming = typer(batch.withColumn("_order", version_order(table, stamp)))
-    incoming = incoming.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if _table_exists(spark, table_path):
-        # At most ``buckets`` rows: the touched bucket numbers.
-        touched = incoming.select("_bucket").distinct()
-        current = spark.read.parquet(table_path).join(F.broadcast(touched), "_bucket")
-        combined = current.select(*incoming.columns).unionByName(incoming)
-    else:
-        combined = incoming
-    w = Window.partitionBy(key).orderBy(F.col("_order").desc())
-    merged = combined.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    # Stage first: the table cannot be read and replaced by the same job.
-    merged.write.mode("overwrite").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
+def _latest(versions: DataFrame) -> DataFrame:
+    """One row per key (the first column): the greatest version."""
+    w = Window.partitionBy(versions.columns[0]).orderBy(F.col("_order").desc())
+    return versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def write_batch(batch: DataFrame, batch_id: int, table: str, stamp: str, typer: Callable[[DataFrame], DataFrame],
+                table_path: str) -> None:
+    """Add one batch of raw change rows to the table at ``table_path``, replacing an earlier try of the same batch."""
+    typed = typer(batch.withColumn("_order", version_order(table, stamp)))
+    _latest(typed).write.mode("overwrite").parquet(f"{table_path}/batches/batch={batch_id}")
+
+
+def _versions(spark: SparkSession, table_path: str) -> tuple[DataFrame, int]:
+    """The stored versions that matter, with the last compacted batch (-1 before the first compaction)."""
+    batches = spark.read.parquet(f"{table_path}/batches")
+    markers = read_if_exists(spark, f"{table_path}/compactions")
+    last = markers.orderBy(F.desc("upto"), "folder").first() if markers is not None else None
+    if last is None:
+        return batches.drop("batch"), -1
+    newer = batches.where(F.col("batch") > last.upto).drop("batch")
+    return spark.read.parquet(f"{table_path}/compacted/{last.folder}").unionByName(newer), last.upto
+
+
+def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table with its ordering column."""
+    return _latest(_versions(spark, table_path)[0])
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table: the latest version of every key."""
+    return read_versions(spark, table_path).drop("_order")
+
+
+def compact(spark: SparkSession, table_path: str) -> None:
+    """Merge all batches so far, so that reading starts from one version per key again.
+
+    Not to be run while a batch is being written.
+    """
+    upto = spark.read.parquet(f"{table_path}/batches").agg(F.max("batch").cast("long")).first()[0]
+    folder = uuid.uuid4().hex
+    read_versions(spark, table_path).write.parquet(f"{table_path}/compacted/{folder}")
+    spark.createDataFrame([(upto, folder)], "upto long, folder string").coalesce(1).write.mode("append").parquet(
+        f"{table_path}/compactions")
 
 
 def run_upsert_stream(spark: SparkSession, input_dir: str, table: str, stamp: str,
                       typer: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str,
-                      buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the upsert stream over files arriving in ``input_dir``.
 
     With ``available_now`` the query processes everything present and stops;
@@ -82,13 +95,8 @@ def run_upsert_stream(spark: SparkSession, input_dir: str, table: str, stamp: st
     stream = reader.parquet(input_dir).select(*RAW_COLUMNS[table])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table, stamp, typer, table_path, f"{checkpoint}/staging/batch={batch_id}", buckets)
+        write_batch(batch, batch_id, table, stamp, typer, table_path)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/progress")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table without its bucket and ordering columns."""
-    return spark.read.parquet(table_path).drop("_bucket", "_order")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import models
 from cartlake.schemas import RAW_COLUMNS, raw_schema
 from cartlake.streaming import tables
-from cartlake.streaming.upsert import merge_batch, read_current
+from cartlake.streaming.upsert import compact, read_current, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -35,16 +35,30 @@ def test_holdout_labels_never_reach_training(spark, synthetic):
 
 def test_label_and_leaking_columns_are_not_inputs(synthetic):
     df = synthetic.withColumn("delay_days", F.lit(1)).withColumn("is_delayed", F.lit(1)) \
-        .withColumn("shipment_id", F.col("customer_id")).withColumn("wh_delay_rate", F.lit(0.5))
+        .withColumn("shipment_id", F.col("customer_id"))
     cols = models.feature_columns(df, models.DELIVERY_DELAY)
-    assert "delay_days" not in cols and "is_delayed" not in cols and "wh_delay_rate" not in cols
+    assert "delay_days" not in cols and "is_delayed" not in cols
     assert "is_churned" not in models.feature_columns(df, models.CHURN)
 
 
+def test_delivery_statistics_come_from_known_shipments_only(spark, sf0001):
+    from cartlake.operators.features import delivery_features
+    from cartlake.plans.inputs import Sources
+
+    src = Sources(spark, sf0001)
+    ships, held = src.shipments_enriched, models.is_holdout("shipment_id")
+    changed = ships.withColumns({
+        "is_delayed": F.when(held, ~F.col("is_delayed")).otherwise(F.col("is_delayed")),
+        "on_time": F.when(held, ~F.col("on_time")).otherwise(F.col("on_time")),
+        "delay_days": F.when(held, F.lit(99).cast(ships.schema["delay_days"].dataType)).otherwise(F.col("delay_days"))})
+    keep = ["shipment_id", *models.feature_columns(delivery_features(ships, src.orders_current), models.DELIVERY_DELAY)]
+    a, b = (delivery_features(s, src.orders_current, s.where(~held)).select(*keep).orderBy("shipment_id").collect() for s in (ships, changed))
+    assert a == b
+
+
 @pytest.mark.parametrize("folder,table,spec_name,bar", [
     ("sf0.01", "customer_features", "CHURN", 0.65),
     ("sf0.01", "order_risk_features", "ORDER_ANOMALY", 0.9),
-    ("sf0.1", "delivery_features", "DELIVERY_DELAY", 0.6),
 ])
 def test_held_out_accuracy(spark, data_root, folder, table, spec_name, bar):
     from cartlake.plans import jobs
@@ -61,35 +75,60 @@ def _events(spark, rows):
     return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], raw_schema("clickstream"))
 
 
-def test_merge_keeps_latest_copy_and_is_idempotent(spark, tmp_path):
-    table, stage = str(tmp_path / "t"), str(tmp_path / "stage")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_delay_model_accuracy(spark, data_root, folder):
+    from cartlake.plans import jobs
+    from cartlake.plans.inputs import Sources
+
+    scores = jobs.delivery_delay_model(spark, f"{data_root}/{folder}")
+    labels = Sources(spark, f"{data_root}/{folder}").shipments_enriched.select("shipment_id", F.col("is_delayed").cast("int").alias("is_delayed"))
+    delayed = scores.where("is_holdout").join(labels, "shipment_id").where("is_delayed = 1").count()
+    assert models.holdout_auc(scores, labels, models.DELIVERY_DELAY) >= (0.6 if delayed >= 500 else 0.5)
+
+
+def test_latest_copy_wins_and_replays_change_nothing(spark, tmp_path):
+    table = str(tmp_path / "t")
     # Made-up events: E1 first arrives late-stamped, then an older copy arrives afterwards.
-    first = _events(spark, [
+    batches = [_events(spark, [
         {"event_id": "E1", "session_id": "S", "device_type": "mobile", "created_at": "2024-01-02T00:00:00"},
-        {"event_id": "E2", "session_id": "S", "device_type": "tablet", "created_at": "2024-01-01T00:00:00"}])
-    second = _events(spark, [
+        {"event_id": "E2", "session_id": "S", "device_type": "tablet", "created_at": "2024-01-01T00:00:00"}]), _events(spark, [
         {"event_id": "E1", "session_id": "S", "device_type": "desktop", "created_at": "2024-01-01T00:00:00"},
         {"event_id": "E2", "session_id": "S", "device_type": "desktop", "created_at": "2024-01-03T00:00:00"},
-        {"event_id": "E3", "session_id": "S", "created_at": "bad stamp"}])
-    typer = tables.clickstream_typer
-    merge_batch(first, "clickstream", "created_at", typer, table, stage + "1", buckets=4)
-    merge_batch(second, "clickstream", "created_at", typer, table, stage + "2", buckets=4)
-    state = {r.event_id: r.device_type for r in read_current(spark, table).collect()}
-    assert state == {"E1": "mobile", "E2": "desktop", "E3": None}
-    merge_batch(second, "clickstream", "created_at", typer, table, stage + "3", buckets=4)
-    again = read_current(spark, table)
-    assert again.count() == 3
-    assert {r.event_id: r.device_type for r in again.collect()} == state
+        {"event_id": "E3", "session_id": "S", "created_at": "bad stamp"}])]
+
+    def write(i):
+        write_batch(batches[i], i, "clickstream", "created_at", tables.clickstream_typer, table)
+
+    def state():
+        return sorted((r.event_id, r.device_type) for r in read_current(spark, table).collect())
+
+    expected = [("E1", "mobile"), ("E2", "desktop"), ("E3", None)]
+    write(0)
+    first = sorted(p.name for p in (tmp_path / "t" / "batches" / "batch=0").iterdir())
+    write(1)
+    assert state() == expected
+    assert sorted(p.name for p in (tmp_path / "t" / "batches" / "batch=0").iterdir()) == first  # untouched
+    # A crash may leave any part of the last batch; its replay must mend that.
+    for part in (tmp_path / "t" / "batches" / "batch=1").glob("*part-*"):
+        part.unlink()
+    write(1)
+    assert state() == expected
+    # A compaction that never got to its marker is ignored.
+    read_current(spark, table).limit(0).write.parquet(f"{table}/compacted/unfinished")
+    assert state() == expected
+    compact(spark, table)
+    write(1)
+    assert state() == expected
 
 
 def test_stream_resumes_after_restart(spark, tmp_path):
     incoming, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
     _events(spark, [{"event_id": "E1", "session_id": "S", "created_at": "2024-01-01T00:00:00"}]) \
         .write.mode("append").parquet(incoming)
-    tables.ingest_clickstream(spark, incoming, table, ckpt, buckets=4).awaitTermination()
+    tables.ingest_clickstream(spark, incoming, table, ckpt).awaitTermination()
     _events(spark, [{"event_id": "E1", "session_id": "S", "browser": "x", "created_at": "2024-01-05T00:00:00"},
                     {"event_id": "E2", "session_id": "S", "created_at": "2024-01-05T00:00:00"}]) \
         .write.mode("append").parquet(incoming)
-    tables.ingest_clickstream(spark, incoming, table, ckpt, buckets=4).awaitTermination()
+    tables.ingest_clickstream(spark, incoming, table, ckpt).awaitTermination()
     got = {r.event_id: r.browser for r in read_current(spark, table).collect()}
     assert got == {"E1": "x", "E2": None}
