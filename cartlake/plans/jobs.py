@@ -477,7 +477,7 @@ def approx_five_number_summary(spark: SparkSession, source: str, as_of=None) ->
 def column_profile(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Type, NULL count and NULL share of every column of the gold marts and feature tables."""
     src = Sources(spark, source, as_of)
-    tables = dict(marts(src)) | _written_features(spark, source, as_of)
+    tables = dict(marts(src)) | dict(_written_features(spark, source, as_of))
     return analytics.column_profile(tables)
 
 
