@@ -32,9 +32,9 @@ def _dedup(raw: DataFrame, table: str, stamp: str) -> DataFrame:
     return latest_per_key(narrowed, cols[0], parse_timestamp(F.col(stamp)))
 
 
-# Columns carried through typing unchanged when present: bronze lineage and
-# the version ordering used by incremental upserts.
-PASSTHROUGH = KEPT_LINEAGE + ["_order"]
+# Columns carried through typing unchanged when present: bronze lineage, the
+# version ordering used by incremental upserts and what a changed order replaces.
+PASSTHROUGH = KEPT_LINEAGE + ["_order", "_replaced"]
 
 
 def _lineage(df: DataFrame) -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import session as _session
-from cartlake.operators import analytics, audit, features, quality, reports
+from cartlake.operators import analytics, audit, behaviour, features, quality, reconcile, reports
 from cartlake.plans import layers
 from cartlake.plans.inputs import Sources, as_date
 from cartlake.schemas import LAYER_TABLES
@@ -488,6 +488,55 @@ def scatter_sample(spark: SparkSession, source: str, as_of=None, n: int = 2000)
     return analytics.scatter_sample(marts(src)["customer_ltv"], f["customer_features"], n)
 
 
+# ---------------------------------------------------------------- behaviour and reconciliation
+
+def conversion_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Web sessions that get from viewing a product to cart, checkout and purchase, per referrer."""
+    return behaviour.conversion_funnel(Sources(spark, source).clickstream_sessions)
+
+
+def customer_rfm(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and spend."""
+    return behaviour.rfm_scores(marts(Sources(spark, source, as_of))["customer_ltv"])
+
+
+def referential_integrity_check(spark: SparkSession, source: str) -> DataFrame:
+    """References between the silver tables, and how many point to a row that doesn't exist."""
+    src = Sources(spark, source)
+    return reconcile.reference_check({
+        "customers_clean": src.customers_clean, "products_clean": src.products_clean,
+        "orders_enriched": src.orders_current, "payments_validated": src.payments_validated,
+        "inventory_clean": src.inventory_clean, "clickstream_sessions": src.clickstream_sessions,
+        "shipments_enriched": src.shipments_enriched,
+    })
+
+
+def order_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and received payments that don't match."""
+    src = Sources(spark, source)
+    return reconcile.payment_issues(src.orders_current, src.payments_validated)
+
+
+# The week between two runs that the delta job covers by default.
+DELTA_SINCE = _dt.datetime(2024, 12, 1, 1, tzinfo=_dt.timezone.utc)
+DELTA_UNTIL = _dt.datetime(2024, 12, 8, 1, tzinfo=_dt.timezone.utc)
+
+
+def orders_daily_delta(spark: SparkSession, source: str, since: _dt.datetime = DELTA_SINCE,
+                       until: _dt.datetime = DELTA_UNTIL) -> DataFrame:
+    """Orders that changed between two runs, with the order dates whose marts need recomputing."""
+    return reconcile.changed_orders(Sources(spark, source).raw("orders"), since, until)
+
+
+def backfill_partition_check(spark: SparkSession, source: str, scheduled: list[_dt.date] | None = None) -> DataFrame:
+    """Stored snapshots of the churn features against the customers known at each date (by default, month ends of 2023 and 2024)."""
+    if scheduled is None:
+        firsts = [_dt.date(2023 + m // 12, m % 12 + 1, 1) for m in range(1, 25)]
+        scheduled = [d - _dt.timedelta(days=1) for d in firsts]
+    snapshots = _session.prepare(spark).read.parquet(f"{source}/churn_snapshots.parquet")
+    return reconcile.snapshot_completeness(snapshots, Sources(spark, source).raw("customers"), scheduled)
+
+
 # ---------------------------------------------------------------- models
 
 def _scores(spark: SparkSession, source: str, table: str, spec_name: str, as_of=None) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 
 RAW_VIEWS = [
     "shoppers", "products", "inventory", "shop_orders", "payments", "shipments",
-    "clickstream", "audit_events", "step_log",
+    "clickstream", "audit_events", "step_log", "churn_snapshots",
 ]
 
 
