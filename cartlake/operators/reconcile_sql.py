@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cartlake.operators.gold_sql import CUSTOMER_LTV_SQL, with_tables
+from cartlake.operators.gold_sql import CUSTOMER_LTV_SQL, DAILY_REVENUE_SQL, with_tables
 from cartlake.operators.silver_sql import (
     CLICKSTREAM_SESSIONS_SQL,
     CUSTOMERS_CLEAN_SQL,
@@ -57,17 +57,29 @@ SELECT order_id, issue, amount_due, CAST(amount AS DOUBLE) AS amount_paid, n AS
 """
 
 
-def _orders_at(moment: str) -> str:
-    """Current orders as known at a moment."""
-    known = f"(SELECT * FROM shop_orders WHERE {ts('updated_at')} <= TIMESTAMP '{moment}')"
-    return ORDERS_TYPED_SQL.replace("FROM shop_orders", f"FROM {known}")
+def _known_at(sql: str, moment: str) -> str:
+    """A query over only the raw versions known at a moment."""
+    for table in ("shop_orders", "payments", "shoppers"):
+        sql = sql.replace(f"FROM {table})", f"FROM (SELECT * FROM {table} WHERE {ts('updated_at')} <= TIMESTAMP '{moment}'))")
+    return sql
 
 
-ORDERS_DAILY_DELTA_SQL = with_tables(before=_orders_at("2024-12-01 01:00:00"), now=_orders_at("2024-12-08 01:00:00")) + """
+ORDERS_DAILY_DELTA_SQL = with_tables(before=_known_at(ORDERS_TYPED_SQL, "2024-12-01 01:00:00"), now=_known_at(ORDERS_TYPED_SQL, "2024-12-08 01:00:00")) + """
 SELECT now.*, before.order_id IS NULL AS is_new, before.order_date AS previous_order_date
 FROM now LEFT JOIN before USING (order_id) WHERE now.updated_at > TIMESTAMP '2024-12-01 01:00:00'
 """
 
+DAILY_REVENUE_REFRESH_SQL = with_tables(
+    old=_known_at(DAILY_REVENUE_SQL, "2024-12-01 01:00:00"), new=_known_at(DAILY_REVENUE_SQL, "2024-12-08 01:00:00"),
+    a="SELECT order_date, SUM(total_orders) AS n, SUM(CAST(gross_revenue AS DECIMAL(22,4))) AS x FROM old GROUP BY 1",
+    b="SELECT order_date, SUM(total_orders) AS n, SUM(CAST(gross_revenue AS DECIMAL(22,4))) AS x FROM new GROUP BY 1",
+    d="""SELECT coalesce(a.order_date, b.order_date) AS order_date, coalesce(a.n, 0) AS m, coalesce(b.n, 0) AS n,
+                coalesce(a.x, 0) AS x, coalesce(b.x, 0) AS y
+         FROM a FULL JOIN b ON a.order_date IS NOT DISTINCT FROM b.order_date""") + """
+SELECT order_date, m AS orders_before, n AS orders_after, CAST(x AS DOUBLE) AS revenue_before, CAST(y AS DOUBLE) AS revenue_after
+FROM d WHERE m <> n OR abs(x - y) >= 0.005
+"""
+
 BACKFILL_PARTITION_CHECK_SQL = f"""
 WITH dates AS (
   SELECT CAST(unnest(generate_series(DATE '2023-02-01', DATE '2025-01-01', INTERVAL 1 MONTH)) - INTERVAL 1 DAY AS DATE) AS d
@@ -116,6 +128,7 @@ RECONCILE_SQL = {
     "referential_integrity_check": REFERENTIAL_INTEGRITY_CHECK_SQL,
     "order_payment_reconciliation": ORDER_PAYMENT_RECONCILIATION_SQL,
     "orders_daily_delta": ORDERS_DAILY_DELTA_SQL,
+    "daily_revenue_refresh": DAILY_REVENUE_REFRESH_SQL,
     "backfill_partition_check": BACKFILL_PARTITION_CHECK_SQL,
     "conversion_funnel": CONVERSION_FUNNEL_SQL,
     "customer_rfm": CUSTOMER_RFM_SQL,

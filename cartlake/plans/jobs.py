@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartlake import session as _session
 from cartlake.operators import analytics, audit, behaviour, features, quality, reconcile, reports
-from cartlake.plans import layers
+from cartlake.plans import layers, refresh
 from cartlake.plans.inputs import Sources, as_date
 from cartlake.schemas import LAYER_TABLES
 from cartlake.sources.raw import read_table, write_table
@@ -528,6 +528,22 @@ def orders_daily_delta(spark: SparkSession, source: str, since: _dt.datetime = D
     return reconcile.changed_orders(Sources(spark, source).raw("orders"), since, until)
 
 
+def daily_revenue_refresh(spark: SparkSession, source: str, since: _dt.datetime = DELTA_SINCE,
+                          until: _dt.datetime = DELTA_UNTIL) -> DataFrame:
+    """Bring the revenue mart from one run's state to the next one's, and return the days whose totals were restated."""
+    src = Sources(spark, source)
+    root = _session.new_run_root(spark, "refresh")
+    raw = {t: src.raw(t) for t in ("orders", "payments", "customers")}
+    before, after = (f"{root}/known/{name}" for name in ("before", "after"))
+    refresh.revenue_as_known(raw, since).write.parquet(before)
+    refresh.revenue_as_known(raw, until).write.parquet(after)
+    old, new = spark.read.parquet(before), spark.read.parquet(after)
+    mart = f"{root}/gold/daily_revenue"
+    refresh.write_dates(old, old.select("order_date").distinct(), mart, since)
+    refresh.write_dates(new, refresh.changed_dates(old, new), mart, until)
+    return refresh.restated_days(old, new)
+
+
 def backfill_partition_check(spark: SparkSession, source: str, scheduled: list[_dt.date] | None = None) -> DataFrame:
     """Stored snapshots of the churn features against the customers known at each date (by default, month ends of 2023 and 2024)."""
     if scheduled is None:
