@@ -586,6 +586,19 @@ def delivery_delay_model(spark: SparkSession, source: str, as_of=None) -> DataFr
     return _scores(spark, source, "delivery_features", "DELIVERY_DELAY", as_of)
 
 
+def demand_forecast_model(spark: SparkSession, source: str, as_of="2024-09-30") -> DataFrame:
+    """Items of every product expected in the thirty days after ``as_of``, from the orders known on that day."""
+    from cartlake.operators import demand
+    from cartlake.plans import runs
+
+    src = Sources(spark, source, as_of)
+    orders = runs.orders_as_known(src.raw("orders"), src.as_of)
+    root = _session.new_run_root(spark, "models")
+    write_table(demand.period_sales(src.products_clean, orders, src.as_of), root, "models", "period_sales")
+    write_table(demand.forecast_demand(read_table(spark, root, "models", "period_sales")), root, "models", "demand_forecast")
+    return read_table(spark, root, "models", "demand_forecast")
+
+
 # ---------------------------------------------------------------- layer runs and catalogue
 
 def bronze_ingest(spark: SparkSession, source: str) -> DataFrame:

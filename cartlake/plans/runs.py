@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import session as _session
-from cartlake.functions.parse import parse_timestamp
+from cartlake.functions.parse import parse_date, parse_timestamp
 from cartlake.operators import audit, features, quality, silver
 from cartlake.plans import layers
 from cartlake.plans.inputs import as_date
@@ -163,6 +163,12 @@ def known_at(df: DataFrame, stamp: str, day: _dt.date) -> DataFrame:
     return df.where(parse_timestamp(F.col(stamp)) < F.lit(next_day))
 
 
+def orders_as_known(raw_orders: DataFrame, day: _dt.date) -> DataFrame:
+    """Current orders as they stood at the end of ``day``, from versions whose order date and update are no later."""
+    dated = raw_orders.where(parse_date("order_date") <= F.lit(day))
+    return silver.orders_current(known_at(dated, "updated_at", day), day)
+
+
 def customer_features_as_known(raw: dict[str, DataFrame], day: _dt.date) -> DataFrame:
     """Churn features for ``day`` from only what was known by the end of that day."""
     customers = silver.customers_clean(known_at(raw["customers"], "updated_at", day), day)
