@@ -26,6 +26,7 @@ from cartlake.functions.columns import (
     ordinal_encode,
 )
 from cartlake.operators.gold import ACTIVE_STATUSES, order_items, successful_payments
+from cartlake.session import new_run_root
 
 LOOKBACK_DAYS = [7, 30, 90, 180]
 PRODUCT_LOOKBACK_DAYS = [7, 30, 90]
@@ -204,23 +205,33 @@ def order_risk_features(orders: DataFrame, payments: DataFrame, customer_feats:
     return fill_zero(out)
 
 
+def lane_sums(shipments: DataFrame) -> DataFrame:
+    """Sums and counts behind the delay statistics, per carrier, warehouse and status, as written to the shared folder.
+
+    Spark knows the size of a written table, so it sends these few rows to the
+    shipments instead of shuffling all shipments by carrier and by warehouse.
+    """
+    measures = ("on_time", "transit_days", "delay_days", "is_delayed")
+    sums = shipments.groupBy("carrier", "origin_warehouse", "status").agg(
+        *[f(F.col(c).cast("int")).alias(f"{c}_{n}") for c in measures for n, f in (("sum", F.sum), ("n", F.count))])
+    path = f"{new_run_root(shipments.sparkSession, 'statistics')}/lane_sums"
+    sums.write.parquet(path)
+    return shipments.sparkSession.read.parquet(path)
+
+
 def delivery_features(shipments: DataFrame, orders: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Delay model inputs per shipment; label ``is_delayed`` (0/1).
 
     ``delay_days`` is carried for analysis although it reveals the label; a
-    model must not use it.  Carrier and warehouse statistics are one row per
-    carrier or warehouse text, joined back to every shipment; they are taken
-    over ``known`` shipments, by default all.
+    model must not use it.  Carrier and warehouse statistics are joined back to
+    every shipment; they are taken over ``known`` shipments, by default all.
     """
-    known = shipments if known is None else known
-    carrier_stats = known.where(F.col("status") == "delivered").groupBy("carrier").agg(
-        F.avg(F.col("on_time").cast("int")).alias("carrier_ontime_rate"),
-        F.avg("transit_days").alias("carrier_avg_transit"),
-        F.avg("delay_days").alias("carrier_avg_delay"),
-    )
-    warehouse_stats = known.groupBy("origin_warehouse").agg(
-        F.avg(F.col("is_delayed").cast("int")).alias("wh_delay_rate"),
-    )
+    sums = lane_sums(shipments if known is None else known)
+    delivered = F.col("status") == "delivered"
+    carrier_stats = sums.where(delivered).groupBy("carrier").agg(
+        *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(name) for c, name in (
+            ("on_time", "carrier_ontime_rate"), ("transit_days", "carrier_avg_transit"), ("delay_days", "carrier_avg_delay"))])
+    warehouse_stats = sums.groupBy("origin_warehouse").agg(F.try_divide(F.sum("is_delayed_sum"), F.sum("is_delayed_n")).alias("wh_delay_rate"))
     order_attrs = orders.select("order_id", "num_items", "total_amount", "channel")
     j = (
         shipments.join(order_attrs, "order_id", "left")

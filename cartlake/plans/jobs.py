@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a session and the folder of raw extracts and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls.  They build the
-silver tables lazily from the extracts (``Sources``), apply the operators and,
-where the job publishes a table, write it under a fresh run folder inside the
-cluster's shared folder (``spark.checkpoint.dir``) and return it read back.
+silver tables lazily from the extracts (``Sources``) and apply the operators.
+Marts, features and scores replace their published table in the cluster's shared
+folder (``spark.checkpoint.dir``) and are returned as written; whole layer runs
+and intermediate tables go to a fresh run folder there.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from cartlake.operators import analytics, audit, behaviour, features, quality, r
 from cartlake.plans import layers, refresh
 from cartlake.plans.inputs import Sources, as_date
 from cartlake.schemas import LAYER_TABLES
+from cartlake.sources.published import publish
 from cartlake.sources.raw import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -73,10 +75,8 @@ def marts(src: Sources) -> layers.BuiltOnUse:
 def _publish_gold(spark: SparkSession, source: str, name: str, as_of=None) -> DataFrame:
     src = Sources(spark, source, as_of)
     mart = marts(src)[name]
-    root = _session.new_run_root(spark, "gold")
     stamped = mart.withColumn("_gold_updated_at", F.lit(_session.run_timestamp()).cast("timestamp"))
-    write_table(stamped, root, "gold", name)
-    return read_table(spark, root, "gold", name).drop("_gold_updated_at")
+    return publish(stamped, "gold", name).drop("_gold_updated_at")
 
 
 def daily_revenue(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -123,16 +123,16 @@ def _feature_tables(src: Sources, customer_feats: Callable[[], DataFrame] | None
 
 def _publish_features(spark: SparkSession, source: str, name: str, as_of=None) -> DataFrame:
     src = Sources(spark, source, as_of)
-    root = _session.new_run_root(spark, "features")
-    tables = _feature_tables(src, lambda: read_table(spark, root, "features", "customer_features"))
-    if name == "order_risk_features":
-        write_table(tables["customer_features"], root, "features", "customer_features")
-    stamped = tables[name].withColumns({
-        "_feature_snapshot_date": F.lit(src.as_of),
-        "_feature_created_at": F.lit(_session.run_timestamp()).cast("timestamp"),
-    })
-    write_table(stamped, root, "features", name)
-    return read_table(spark, root, "features", name).drop("_feature_snapshot_date", "_feature_created_at")
+
+    def published(table: str) -> DataFrame:
+        stamped = tables[table].withColumns({
+            "_feature_snapshot_date": F.lit(src.as_of),
+            "_feature_created_at": F.lit(_session.run_timestamp()).cast("timestamp"),
+        })
+        return publish(stamped, "features", table).drop("_feature_snapshot_date", "_feature_created_at")
+
+    tables = _feature_tables(src, lambda: published("customer_features"))
+    return published(name)
 
 
 def customer_features(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -566,9 +566,7 @@ def _scores(spark: SparkSession, source: str, table: str, spec_name: str, as_of=
         feats = features.delivery_features(src.shipments_enriched, src.orders_current, known)
     else:
         feats = _written_features(spark, source, as_of)[table]
-    root = _session.new_run_root(spark, "models")
-    write_table(models.train_and_score(feats, spec), root, "models", spec.score)
-    return read_table(spark, root, "models", spec.score)
+    return publish(models.train_and_score(feats, spec), "models", spec.score)
 
 
 def churn_model(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -595,8 +593,7 @@ def demand_forecast_model(spark: SparkSession, source: str, as_of="2024-09-30")
     orders = runs.orders_as_known(src.raw("orders"), src.as_of)
     root = _session.new_run_root(spark, "models")
     write_table(demand.period_sales(src.products_clean, orders, src.as_of), root, "models", "period_sales")
-    write_table(demand.forecast_demand(read_table(spark, root, "models", "period_sales")), root, "models", "demand_forecast")
-    return read_table(spark, root, "models", "demand_forecast")
+    return publish(demand.forecast_demand(read_table(spark, root, "models", "period_sales")), "models", "demand_forecast")
 
 
 # ---------------------------------------------------------------- layer runs and catalogue

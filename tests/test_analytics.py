@@ -48,6 +48,16 @@ def test_exact_quantiles_with_a_hot_value_and_small_partitions(spark):
     assert [r.min, r.q1, r.median, r.q3, r.max] == pytest.approx(list(want))
 
 
+@pytest.mark.parametrize("n", [1, 3, 7, 1999, 2000, 2003, 50000])
+def test_exact_quantiles_at_every_size(spark, n):
+    rng = np.random.default_rng(n)
+    values = {"spread": rng.normal(size=n), "tied": np.floor(rng.exponential(3, n)), "gaps": rng.integers(0, 3, n) * 1e6 + rng.random(n)}
+    df = spark.createDataFrame(list(zip(*(v.tolist() for v in values.values()))), "spread double, tied double, gaps double").repartition(5)
+    for r in analytics.five_number_summary({"t": df}).collect():
+        want = np.percentile(values[r.column_name], [0, 25, 50, 75, 100])
+        assert [r.n, r.min, r.q1, r.median, r.q3, r.max] == pytest.approx([n, *want], rel=1e-12)
+
+
 def test_approx_quartiles_within_rank_tolerance(feats, feats_pd):
     for r in analytics.approx_five_number_summary(feats).collect():
         v = numeric_values(feats_pd[r.table_name], r.column_name)
