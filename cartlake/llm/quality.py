@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cartlake.llm.text import map_texts
 from cartlake.session import prepare, shared_dir
@@ -157,16 +158,16 @@ def train(labelled: DataFrame, n_features: int = N_FEATURES) -> QualityModel:
 
 
 def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
-    """Put `score` (0 to 1, higher: label 1 is likelier) in the place of the column stats."""
-    kept = [c for c in stats.columns if c != "stats"]
+    """Put `score` (0 to 1, higher: label 1 is likelier) in the place of the column stats, and of one of that name."""
+    kept = [f for f in stats.schema.fields if f.name not in ("stats", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 scores = pa.array(np.clip(model.score(_matrix(batch)), 0, 1))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], names=[*kept, "score"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), scores], names=[*(f.name for f in kept), "score"])
 
-    return stats.mapInArrow(run, stats.drop("stats").withColumn("score", F.lit(0.0)).schema)
+    return stats.mapInArrow(run, StructType([*kept, StructField("score", DoubleType())]))
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -33,13 +33,13 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 def map_texts(docs: DataFrame, compute: Callable[[list[bytes]], Sequence], fields: str,
               text: str = "text", keep_text: bool = False) -> DataFrame:
-    """Put the columns `fields` (DDL) in the place of the text column; other columns stay.
+    """Put the columns `fields` (DDL) in the place of the text column, and of columns with their names; others stay.
 
     `compute` gets a list of UTF-8 texts and returns a sequence of values per
     field.  With `keep_text` the text stays too.
     """
     added = StructType.fromDDL(fields)
-    kept = [f for f in docs.schema.fields if keep_text or f.name != text]
+    kept = [f for f in docs.schema.fields if f.name not in added.names and (keep_text or f.name != text)]
     names = [f.name for f in [*kept, *added.fields]]
     types = [to_arrow_type(f.dataType) for f in added.fields]
 
