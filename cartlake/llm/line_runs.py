@@ -1,13 +1,11 @@
-"""Repeated runs of lines, found by prefix doubling over line identifiers.
-
-Every document is a sequence of line identifiers.  Suffixes of these sequences
-are grouped by their first 1, 2, 4, ... lines: two suffixes share their first
-2n lines if they share the first n and so do the suffixes n lines further on.
-Each group is an interval of the corpus's suffix array whose longest common
-prefix is at least that many lines.  It is named by its earliest member, so a
-suffix is a later copy exactly if its group bears another one's name.  Order
-between groups is never used and isn't computed, and a suffix leaves the work
-as soon as no other shares its prefix.
+"""Repeated runs of lines, found by the shortest windows of lines that are long enough to count.
+
+A run of lines counts from some number of characters.  From every line the
+shortest window of lines with so many characters is taken, once down the text
+and once up.  Where such a window ends depends on its own lines only, so equal
+passages have equal windows, and every line of a run that counts lies in a
+window within the run: a run is a later copy exactly where its windows are.
+Windows are grouped by hash and each group is named by its earliest member.
 """
 
 from __future__ import annotations
@@ -17,9 +15,8 @@ from pyspark.sql import functions as F
 
 from cartlake.session import prepare, shared_dir
 
-MIN_LINES = 2
 MIN_CHARS = 40
-#: Where a suffix starts. `version` tells apart different texts under one doc_id.
+#: Where a window starts or, if it was taken up the text, ends. `version` tells apart different texts under one doc_id.
 PLACE = ["doc_id", "version", "line"]
 
 
@@ -27,62 +24,71 @@ def _version(text: str = "text") -> Column:
     return F.xxhash64(text)
 
 
-def _named(suffixes: DataFrame, prefix: list[str]) -> DataFrame:
-    """Put `name`, the earliest place with the same prefix, for the prefix columns of suffixes that share theirs."""
-    place = F.struct(*PLACE)
-    shared = suffixes.groupBy(*prefix).agg(F.min(place).alias("name"), F.max(place).alias("last"))
+def _windows(text: Column, min_chars: int) -> Column:
+    """The shortest window of at least `min_chars` characters from each line that isn't empty; the last lines may have none."""
+    pattern = rf"(?<![^\n])(?=((?:\n*+[^\n]){{{min_chars}}}[^\n]*+))[^\n]++"
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+
+
+def _later(windows: DataFrame) -> DataFrame:
+    """The windows that have an earlier copy."""
+    same, place = ["up", "id", "id2"], F.struct(*PLACE)
+    shared = windows.groupBy(*same).agg(F.min(place).alias("name"), F.max(place).alias("last"))
     shared = shared.where(~F.col("name").eqNullSafe(F.col("last"))).drop("last")
-    rest = [c for c in suffixes.columns if c not in prefix]
-    return suffixes.join(shared, prefix).select(*rest, "name")
+    return windows.join(shared, same).where(~F.col("name").eqNullSafe(place))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Maximal runs of lines of `docs` (doc_id, text) that are later copies.
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Runs of lines of `docs` (doc_id, text) that are later copies.
 
-    A line is part of one if it lies within `min_lines` consecutive lines, of at
-    least `min_chars` characters together, that also start at an earlier place;
-    places are ordered by doc_id (null first), text hash and line.  Returns
-    doc_id, version (hash of the text), and runs: [first line, last line].
-    Texts that are null have no lines.  Rows alike in doc_id and text are one
-    document.
+    A line is part of one if it lies within consecutive lines, one or more, of
+    at least `min_chars` characters together (1 or more), that also start at an
+    earlier place; places are ordered by doc_id (null first), text hash and
+    line.  Returns doc_id, version (hash of the text), and runs: [first line,
+    last line], where only lines that aren't empty are counted.  Texts that are
+    null have no lines.  Rows alike in doc_id and text are one document.
     """
     shared_dir(prepare(docs.sparkSession))
-    lines = F.split("text", "\n")
-    sizes = F.transform(lines, lambda _, i: F.aggregate(
-        F.slice(lines, i + 1, min_lines), F.lit(0), lambda total, line: total + F.length(line)))
-    places = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", _version().alias("version"), F.posexplode(F.arrays_zip(lines.alias("value"), sizes.alias("chars"))).alias("line", "at"))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", _version().alias("version"), "text")
     # Two hashes with different seeds: a 128-bit identifier.
-    suffixes = _named(places.select(*PLACE, "at.chars", F.xxhash64("at.value").alias("id"),
-                                    F.xxhash64(F.lit(1), "at.value").alias("id2")).checkpoint(), ["id", "id2"])
-    length = 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        ahead = Window.partitionBy("doc_id", "version").orderBy("line").rangeBetween(step, step)
-        pairs = suffixes.withColumn("next", F.max("name").over(ahead)).where(F.col("next").isNotNull())
-        suffixes = _named(pairs.withColumnRenamed("name", "here").checkpoint(), ["here", "next"])
-        length += step
-    later = suffixes.where((F.col("chars") >= min_chars) & ~F.col("name").eqNullSafe(F.struct(*PLACE)))
-    in_order = Window.partitionBy("doc_id", "version").orderBy("line")
-    starts = later.select(*PLACE).distinct().withColumn("island", F.col("line") - F.row_number().over(in_order))
-    runs = starts.groupBy("doc_id", "version", "island").agg(
-        F.struct(F.min("line").alias("first"), (F.max("line") + (min_lines - 1)).alias("last")).alias("run"))
-    return runs.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("run")).alias("runs"))
-
-
-def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+    hashed = [F.xxhash64("window").alias("id"), F.xxhash64(F.lit(1), "window").alias("id2"),
+              F.size(F.split("window", "\n+")).alias("lines")]
+    down = texts.select("doc_id", "version", F.posexplode(_windows(F.col("text"), min_chars)).alias("line", "window"))
+    n_lines = F.regexp_count("text", F.lit(r"[^\n]++"))
+    up = texts.select("doc_id", "version", n_lines.alias("n"), F.posexplode(_windows(F.reverse("text"), min_chars)).alias("back", "window"))
+    # A window of one line is the same either way.
+    up = up.where(F.contains("window", F.lit("\n"))).withColumn("line", F.col("n") - 1 - F.col("back"))
+    windows = down.select(*PLACE, F.lit(False).alias("up"), *hashed).unionByName(up.select(*PLACE, F.lit(True).alias("up"), *hashed))
+    first = F.when(F.col("up"), F.col("line") - F.col("lines") + 1).otherwise(F.col("line"))
+    later = _later(windows.checkpoint()).select("doc_id", "version", first.alias("first"), (first + F.col("lines") - 1).alias("last"))
+    in_order = Window.partitionBy("doc_id", "version").orderBy("first", "last")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("new", F.when(F.col("first") <= before + 1, 0).otherwise(1))
+    runs = apart.withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "doc_id", "version", "run").agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("lines"))
+    return runs.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("lines")).alias("runs"))
+
+
+def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Delete all later copies that `repeated_runs` finds from the texts of `docs`.
 
     Returns every row and column, with the lines left in `text`, and the deleted
     runs in `deleted_runs` (null if there are none), which replaces a column of
-    that name.  A text of later copies only becomes empty.
+    that name: [first line, last line], all lines counted.  Empty lines go with
+    the line before them, at the start of a text with the first one that isn't
+    empty.  A text of later copies only becomes empty.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), min_lines, min_chars).select(
+    runs = repeated_runs(docs.select("doc_id", "text"), min_chars).select(
         F.col("doc_id").alias("run_doc"), F.col("version").alias("run_version"), "runs")
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"), _version().alias("key_version"))
     joined = whole.join(runs, F.col("key").eqNullSafe(F.col("run_doc")) & (F.col("key_version") == F.col("run_version")), "left")
-    kept = F.filter(F.split("doc.text", "\n"),
-                    lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
+    lines = F.split("doc.text", "\n")
+    filled = F.filter(F.transform(lines, lambda line, i: F.when(line != "", i)), lambda i: i.isNotNull())
+    # Where each line that isn't empty begins, with the empty ones that go with it, and the end.
+    cuts = F.when(F.col("runs").isNotNull(), F.concat(F.array(F.lit(0)), F.slice(filled, 2, F.greatest(F.size(filled), F.lit(1))), F.array(F.size(lines))))
+    cut = joined.select("doc", "runs", cuts.alias("cuts")).select("doc", F.transform("runs", lambda r: F.struct(
+        F.get("cuts", r["first"]).alias("first"), (F.get("cuts", r["last"] + 1) - 1).alias("last"))).alias("runs"))
+    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
     text = F.when(F.col("runs").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     rest = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", "deleted_runs")]
-    return joined.select(*rest, text.alias("text"), F.col("runs").alias("deleted_runs"))
+    return cut.select(*rest, text.alias("text"), F.col("runs").alias("deleted_runs"))

@@ -24,7 +24,7 @@ def _check(found, docs, replaced=()):
 
 
 @pytest.mark.parametrize("name,apply,replaced", [
-    ("line runs", lambda s, d: line_runs.delete_repeated_runs(d, 2, 3), ["deleted_runs"]),
+    ("line runs", lambda s, d: line_runs.delete_repeated_runs(d, 3), ["deleted_runs"]),
     ("near duplicates", lambda s, d: simhash.keep_one_of_each_group(d), []),
     ("benchmark passages", lambda s, d: contamination.remove_passages(d, s.createDataFrame([(1, "a b c the")], "item_id long, text string"), 4), []),
     ("mixture", lambda s, d: mixing.mix(d), ["copy"]),

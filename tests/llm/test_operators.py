@@ -11,27 +11,55 @@ from cartlake.llm import contamination, hamming, language, line_runs, mixing, pa
 from tests.llm.corpus import SCHEMA, documents, with_repeats
 
 
+def without_later_copies(rows, min_chars):
+    """Texts by doc_id without the lines of any run of enough characters that starts earlier too; compares all pairs of places."""
+    texts = {r[0]: r[1].split("\n") for r in rows if r[1] is not None}
+    places = [(d, i) for d, lines in sorted(texts.items()) for i in range(len(lines)) if lines[i]]
+    at = {}
+    for d, i in places:
+        at.setdefault(texts[d][i], []).append((d, i))
+    gone = set()
+    for d, i in places:
+        for e, j in at[texts[d][i]]:
+            if (e, j) >= (d, i):
+                break
+            n = 0
+            while i + n < len(texts[d]) and j + n < len(texts[e]) and texts[d][i + n] == texts[e][j + n]:
+                n += 1
+            if len("".join(texts[d][i:i + n])) >= min_chars:
+                gone |= {(d, x) for x in range(i, i + n)}
+    expected = {r[0]: r[1] for r in rows}
+    for d, lines in texts.items():
+        if any((d, i) in gone for i in range(len(lines))):
+            left, with_last = [], all((d, i) in gone for i in range(len(lines)) if lines[i] and not any(lines[:i]))
+            for i, line in enumerate(lines):
+                with_last = (d, i) in gone if line else with_last
+                left += [] if with_last else [line]
+            expected[d] = "\n".join(left)
+    return expected
+
+
 def test_later_copies_of_line_runs_go(spark):
-    rows = documents(1, n=80)
-    seen, expected = set(), {}
-    for row in rows:
-        lines = row[1].split("\n") if row[1] is not None else []
-        gone = set()
-        for i in range(len(lines) - 1):
-            pair = tuple(lines[i:i + 2])
-            if pair in seen and len("".join(pair)) >= 3:
-                gone |= {i, i + 1}
-            seen.add(pair)
-        expected[row[0]] = row[1] if row[1] is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    rng = random.Random(13)
+    short = [(1000 + i, "\n".join(rng.choices(["a", "b", "cc", "", "ddd"], k=rng.randint(1, 12))), "en", "s1", 0, "x") for i in range(60)]
+    rows = documents(1, n=80) + short
     docs = spark.createDataFrame(rows, SCHEMA)
-    found = line_runs.delete_repeated_runs(docs, 2, 3)
-    assert {r.doc_id: r.text for r in found.collect()} == expected
-    assert sum(r.deleted_runs is not None for r in found.collect()) > 10
+    for min_chars in (3, 7, 12):
+        found = line_runs.delete_repeated_runs(docs, min_chars).collect()
+        assert {r.doc_id: r.text for r in found} == without_later_copies(rows, min_chars)
+        assert sum(r.deleted_runs is not None for r in found) > 10
     odd = with_repeats(rows)
-    assert line_runs.delete_repeated_runs(spark.createDataFrame(odd, SCHEMA), 3, 0).count() == len(odd)
+    assert line_runs.delete_repeated_runs(spark.createDataFrame(odd, SCHEMA), 1).count() == len(odd)
     assert line_runs.delete_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_a_long_line_is_a_run_by_itself(spark):
+    long = "one line that is long enough to count without any neighbour"
+    texts = [long, long, f"before\n{long}\nafter", "short", "short"]
+    found = line_runs.delete_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: long, 1: "", 2: "before\nafter", 3: "short", 4: "short"}
+
+
 def test_mixture_meets_its_targets(spark):
     rows = with_repeats(documents(2, n=400))
     sizes = mixing.measure(spark.createDataFrame(rows, SCHEMA).select("doc_id", "source", "text")).cache()
