@@ -60,6 +60,14 @@ def test_a_long_line_is_a_run_by_itself(spark):
     assert {r.doc_id: r.text for r in found} == {0: long, 1: "", 2: "before\nafter", 3: "short", 4: "short"}
 
 
+def test_short_lines_count_together(spark):
+    items = [f"item {i}" for i in range(30)]
+    texts = ["\n".join(items), "\n".join(["own", *items, "", "end"]), "\n".join(["\n", *items[:3], "else"])]
+    found = line_runs.delete_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "own\nend", 2: texts[2]}
+    assert [tuple(x) for r in found if r.doc_id == 1 for x in r.deleted_runs] == [(1, 31)]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = with_repeats(documents(2, n=400))
     sizes = mixing.measure(spark.createDataFrame(rows, SCHEMA).select("doc_id", "source", "text")).cache()
