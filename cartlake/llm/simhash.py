@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.components import connected_components
@@ -145,6 +145,16 @@ def link_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.repartition(tasks, "a", "b").select("left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _components(coded: DataFrame, member: Column, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Root of every fingerprint (code, root), and the least `member` of every root (root, least)."""
+    shared_dir(prepare(coded.sparkSession))
+    classes = coded.groupBy(F.col("fingerprint").alias("code")).agg(F.min(member).alias("least")).checkpoint()
+    roots = connected_components(link_fingerprints(classes, max_bits))
+    rooted = classes.join(roots, F.col("code") == F.col("node"), "left").select(
+        "code", "least", F.coalesce("root", "code").alias("root"))
+    return rooted.select("code", "root"), rooted.groupBy("root").agg(F.min("least").alias("least"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint (long) and component_id of every row of `docs` (doc_id, text).
 
@@ -154,20 +164,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     """
     shared_dir(prepare(docs.sparkSession))
     coded = fingerprints(docs.select("doc_id", "text"), words).checkpoint()
-    classes = coded.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(link_fingerprints(classes, max_bits))
-    rooted = classes.join(roots, F.col("code") == F.col("node"), "left").select(
-        "code", "least", F.coalesce("root", "code").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return coded.join(rooted.join(ids, "root").select(F.col("code").alias("fingerprint"), "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    rooted, least = _components(coded, F.col("doc_id"), max_bits)
+    ids = rooted.join(least, "root").select(F.col("code").alias("fingerprint"), F.col("least").alias("component_id"))
+    return coded.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of `docs`, all columns, without those whose group has a smaller doc_id; of rows with one doc_id one stays."""
-    groups = near_duplicate_groups(docs, words, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"), F.xxhash64("text").alias("version"))
-    one = Window.partitionBy("key").orderBy("version")
-    kept = rows.join(first, F.col("key").eqNullSafe(F.col("first"))).withColumn("place", F.row_number().over(one))
-    return kept.where(F.col("place") == 1).select("doc.*")
+    """One row of `docs`, with all columns, of each group of near-duplicates.
+
+    It is the one with the smallest doc_id, null last, and then the smallest
+    text hash; of rows alike in both any one stays.
+    """
+    version = F.xxhash64("text")
+    coded = fingerprints(docs.select("doc_id", version.alias("version"), "text"), words)
+    _, least = _components(coded, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version"), max_bits)
+    first = least.select(F.col("least.doc_id").alias("first"), F.col("least.version").alias("first_version"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"), version.alias("version"))
+    kept = rows.join(first, F.col("key").eqNullSafe(F.col("first")) & (F.col("version") == F.col("first_version")))
+    return kept.groupBy("key", "version").agg(F.first("doc").alias("doc")).select("doc.*")

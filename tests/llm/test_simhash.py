@@ -74,11 +74,24 @@ def test_tiles_connect_all_near_codes(seed):
 
 def test_one_of_each_group_stays(spark):
     rows = with_repeats(documents(6, n=80))
+    rows += [(None, f"number {i} of several texts without an id {i * i}", *rows[0][2:]) for i in range(5)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs).collect()}
+    codes = [slow_fingerprint(r[1]) for r in rows]
+    roots = roots_of((a, b) for a in codes for b in codes if (a ^ b).bit_count() <= simhash.MAX_BITS)
+    least = {}
+    for row, code in zip(rows, codes):
+        least[roots[code]] = min(least.get(roots[code], (True, 0)), (row[0] is None, row[0] or 0))
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted({c for _, c in groups}, key=str)
+    found = [(roots[slow_fingerprint(r.text)], (r.doc_id is None, r.doc_id or 0)) for r in kept.collect()]
+    assert sorted(found) == sorted(least.items())
+    assert sum(no_id for no_id, _ in least.values()) > 3 and len({i for _, i in least.values()}) < len(least)
+
+
+def test_both_texts_under_one_id_stay(spark):
+    texts = ["the first of two texts that have nothing in common", "quite another one about fish, chips and vinegar"]
+    docs = spark.createDataFrame([(7, t) for t in [*texts, texts[0]]], "doc_id long, text string")
+    assert sorted(r.text for r in simhash.keep_one_of_each_group(docs).collect()) == sorted(texts)
 
 
 def test_no_documents(spark):
