@@ -42,8 +42,8 @@ def _flips(radius: int) -> np.ndarray:
 class SegmentIndex:
     """Tables of one set of codes by the value of each segment.
 
-    Of codes that are alike only the `k` + 1 smallest ids are kept; no result
-    can hold more.
+    Of codes that are alike only the `k` + 1 smallest ids are kept, each once;
+    no result can hold more.
     """
 
     def __init__(self, ids: np.ndarray, codes: np.ndarray, k: int):
@@ -51,6 +51,9 @@ class SegmentIndex:
         ids, codes = ids[order], codes[order]
         new = np.ones(len(ids), dtype=bool)
         new[1:] = (codes[1:] != codes[:-1]).any(axis=1)
+        once = new.copy()
+        once[1:] |= ids[1:] != ids[:-1]
+        ids, codes, new = ids[once], codes[once], new[once]
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
         kept = np.arange(len(ids)) - first <= k
         self.ids, self.codes, self.k = ids[kept], codes[kept], k
@@ -105,11 +108,14 @@ class SegmentIndex:
         return query, self.ids[row], distance
 
     def _nearest(self, query: np.ndarray, row: np.ndarray, distance: np.ndarray) -> list[np.ndarray]:
-        order = np.lexsort((row, self.ids[row], distance, query))
-        query, row, distance = query[order], row[order], distance[order]
+        """The `k` nearest ids of each query, every id by its nearest row."""
+        ids = self.ids[row]
+        order = np.lexsort((distance, ids, query))
         new = np.ones(len(query), dtype=bool)
-        new[1:] = (query[1:] != query[:-1]) | (row[1:] != row[:-1])
-        query, row, distance = query[new], row[new], distance[new]
+        new[1:] = (np.diff(query[order]) != 0) | (np.diff(ids[order]) != 0)
+        first = order[new]
+        first = first[np.lexsort((ids[first], distance[first], query[first]))]
+        query, row, distance = query[first], row[first], distance[first]
         place = np.arange(len(query)) - np.searchsorted(query, query)
         return [x[place < self.k] for x in (query, row, distance)]
 

@@ -201,6 +201,20 @@ def test_nearest_codes_match_a_full_scan(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_repeated_ids_take_one_place_among_the_nearest(spark):
+    rng = np.random.default_rng(14)
+    base = rng.normal(size=64)
+    rows = [(1, base)] * 20 + [(i, base) for i in range(2, 6)]  # one row many times, and others with its code
+    for i in range(6, 30):  # several vectors under each id
+        rows += [(i, base * np.where(rng.random(64) < share, -1, 1)) for share in (0.02, 0.05, 0.1, 0.3)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "id long, vector array<double>").coalesce(1)
+    found = hamming.nearest_codes(table, table.where("id = 2"), 10).orderBy("rank").collect()
+    least = {}
+    for i, v in rows:
+        least[i] = min(least.get(i, 64), int(((v > 0) != (base > 0)).sum()))
+    assert [(r.distance, r.id) for r in found] == sorted((d, i) for i, d in least.items() if i != 2)[:10]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
