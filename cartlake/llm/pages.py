@@ -15,7 +15,7 @@ _HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|math|object|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>",
     re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>""")
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand within a line of text; all others begin and end a block.
@@ -23,11 +23,14 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     " strong sub sup time tt u var wbr".split())
 #: Elements that never hold the article's text.
 _ASIDE = frozenset("nav footer aside form button menu dialog input fieldset".split())
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words that mark an element as no part of the article, if its class, id, role or label consists of them and of _PLACE_WORDS.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header"
     " masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies reply search"
     " share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+_PLACE_WORDS = frozenset("area bar block body bottom box container inner left links list main page primary right secondary section site top widgets wrap"
+                         " wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An opening tag ends an element of these that is still open, up to the nearest element of the last group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
@@ -37,19 +40,52 @@ _SCOPES = frozenset("article section div table ul ol dl body td th blockquote ma
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "aside", "chars", "tags", "link_chars", "link_tags", "sum", "density", "end")
+    __slots__ = ("tag", "parent", "aside", "named", "chars", "tags", "link_chars", "link_tags", "sum", "density", "end")
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: _Node | None, aside: bool, named: bool):
+        self.tag, self.parent, self.aside, self.named = tag, parent, aside, named
         self.chars = self.tags = self.link_chars = self.link_tags = self.end = 0
         self.sum = self.density = 0.0
 
 
-def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
-    if parent.aside or tag in _ASIDE or (tag == "header" and not _within(parent, "article")):
-        return True
-    return "=" in attributes and any(
-        word in _ASIDE_NAMES for names in _NAMES.findall(attributes) for name in names for word in re.split(r"[^a-z]+", name.lower()))
+def _is_aside(tag: str, parent: _Node) -> bool:
+    return parent.aside or tag in _ASIDE or (tag == "header" and not _within(parent, "article"))
+
+
+def _has_aside_name(tag: str, attributes: str) -> bool:
+    """Whether a whole name of an element says that it is no part of the article; a heading's id only repeats its text."""
+    for kind, *values in _NAMES.findall(attributes) if "=" in attributes else ():
+        if kind.lower() == "id" and tag in _HEADINGS:
+            continue
+        value = "".join(values).lower()
+        for name in value.split() if kind.lower() in ("class", "role") else [value]:
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLACE_WORDS:
+                return True
+    return False
+
+
+def _set_asides(nodes: list[_Node], texts: list[tuple[int, str]]) -> None:
+    """Leave out the elements with such names, and all within them, but none that holds the article or most of the page's text.
+
+    Long comments beside an <article> or <main> can be most of the text, and are still left out.
+    """
+    if not any(n.named for n in nodes):
+        return
+    chars, articles = [0] * (len(nodes) + 1), [0] * (len(nodes) + 1)
+    for number, text in texts:
+        if number >= 0 and not nodes[number].aside:
+            chars[number + 1] += len(text.strip())
+    for i, node in enumerate(nodes):
+        chars[i + 1] += chars[i]
+        articles[i + 1] = articles[i] + (node.tag in ("article", "main") and not node.aside and not node.named)
+    for i, node in enumerate(nodes):
+        if node.parent and node.parent.aside:
+            node.aside = True
+        elif node.named:
+            inside, most = articles[node.end] - articles[i], 2 * (chars[node.end] - chars[i]) > chars[-1]
+            holds = 0 < inside == articles[-1] or (most and (inside > 0 or not articles[-1]))
+            node.aside = node.aside or not holds
 
 
 def _within(node: _Node | None, tag: str) -> _Node | None:
@@ -60,7 +96,7 @@ def _within(node: _Node | None, tag: str) -> _Node | None:
 
 def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     """Elements in page order, and pieces of text, each with its element's number; -1 marks the end of a block."""
-    root = _Node("body", None, False)
+    root = _Node("body", None, False, False)
     nodes, stack, texts = [root], [0], []
     open_tags: dict[str, int] = {}
 
@@ -98,7 +134,7 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
         parent.tags += 1
         if name in _VOID:
             continue
-        nodes.append(_Node(name, parent, _is_aside(name, attributes, parent)))
+        nodes.append(_Node(name, parent, _is_aside(name, parent), _has_aside_name(name, attributes)))
         stack.append(len(nodes) - 1)
         open_tags[name] = open_tags.get(name, 0) + 1
     if at < len(page):
@@ -106,6 +142,7 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     while len(stack) > 1:
         pop()
     root.end = len(nodes)
+    _set_asides(nodes, texts)
     return nodes, texts
 
 

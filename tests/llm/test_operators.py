@@ -184,6 +184,18 @@ def test_articles_without_what_is_around_them():
     assert [pages.main_text(p) for p in (b"", b"<<<>", b"<p", b"<b>" * 3000, b"</p></div>")] == ["", "<<<>", "<p", "", ""]
 
 
+def test_names_that_only_contain_a_listed_word_keep_their_text():
+    prose = "This is a long sentence of the article, with enough words to count as text. " * 3
+    line = " ".join(prose.split())
+    page = f"""<body><div class='layout has-sidebar'><div class='site-footer'>About us</div><h2 id='search'>Search</h2><p>{prose}
+      <h2 id="related-work">Related work</h2><p>{prose}</div></body>"""
+    assert pages.main_text(page.encode()) == "\n".join(["Search", line, "Related work", line])
+    for around in ("<div class=widget>{}</div><p>Short.</p>", "<div id=notice><article>{}</article></div><div>" + prose * 2 + "</div>"):
+        assert line in pages.main_text(around.format(f"<p>{prose}</p>").encode())
+    assert pages.main_text(f"<main><p>{prose}</p><div class='ad box'>Buy</div></main>".encode()) == line
+    assert pages.main_text(f"<article><p>{prose}</p></article><div id=comments>{f'<p>{prose}</p>' * 4}</div>".encode()) == line
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = np.random.default_rng(11)
     vectors = rng.normal(size=(400, 64))
