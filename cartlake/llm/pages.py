@@ -12,7 +12,7 @@ from cartlake.llm.text import map_texts
 
 #: What isn't text: comments, elements with raw content, and other markup declarations.
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|math|object|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>",
+    r"<!--.*?(?:-->|\Z)|<(?:svg|object)\b[^>]*+(?<=/)>|<(script|style|noscript|template|textarea|title|iframe|svg|object|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>",
     re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>""")
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
@@ -21,6 +21,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that stand within a line of text; all others begin and end a block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike"
                     " strong sub sup time tt u var wbr".split())
+#: Elements of formulas, whose text is read as part of the line around them.
+_MATH = frozenset("math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover"
+                  " munderover mmultiscripts mprescripts mtable mtr mtd maction semantics annotation annotation-xml".split())
 #: Elements that never hold the article's text.
 _ASIDE = frozenset("nav footer aside form button menu dialog input fieldset".split())
 #: Words that mark an element as no part of the article, if its class, id, role or label consists of them and of _PLACE_WORDS.
@@ -119,6 +122,8 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
             texts.append((stack[-1], page[at:tag.start()]))
         at = tag.end()
         ends, name, attributes = tag[1], tag[2].lower(), tag[3]
+        if name in _MATH:
+            continue
         if name not in _INLINE:
             texts.append((-1, ""))
         if name in ("html", "body", "head"):

@@ -196,6 +196,13 @@ def test_names_that_only_contain_a_listed_word_keep_their_text():
     assert pages.main_text(f"<article><p>{prose}</p></article><div id=comments>{f'<p>{prose}</p>' * 4}</div>".encode()) == line
 
 
+def test_text_after_drawings_and_in_formulas_stays():
+    prose = "This is a long sentence of the article, with enough words to count as text."
+    page = f"""<p>{prose}<svg class="icon" /> After it.<p>{prose} <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math> holds.
+      <math/><object data="a" /><p>{prose}<svg><text>Drawn</text></svg><p>{prose}"""
+    assert pages.main_text(page.encode()) == "\n".join([f"{prose} After it.", f"{prose} x=2 holds.", prose, prose])
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = np.random.default_rng(11)
     vectors = rng.normal(size=(400, 64))
