@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import contamination, hamming, language, line_runs, mixing, pages, pii, quality, simhash, substrings
+from cartlake.llm import contamination, hamming, language, line_runs, mixing, pages, phrases, pii, quality, simhash, substrings
 from cartlake.session import prepare
 
 #: Score from which a document counts as good.
@@ -95,3 +95,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     sizes = mixing.measure(_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixing.systematic_copies(sizes, mixing.mixture_targets(sizes)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words of each language that occur far more often than their parts suggest."""
+    return phrases.collocations(_table(spark, folder, "documents"))
