@@ -12,6 +12,9 @@ which changes no count of phrases without them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -56,17 +59,38 @@ def _edges(block: dict, known: pa.Table) -> pa.Table:
     return pa.table([*(pa.array(ids[c[first]]) for c in columns), pa.array(weights.astype(np.int64))], names=[*_EDGE, "n"])
 
 
+def _flows(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Sum sorted edges to edges, nodes and pairs, where -1 stands for the words that these lack.
+
+    Sums that are whole and too small are left out.  Those at the ends of a
+    batch, and those of pairs, whose nodes lie in several places, need adding up.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        *words, n = (c.to_numpy() for c in batch.columns)
+        new = np.zeros(len(n), dtype=bool)
+        new[0] = True
+        for size, column in enumerate(words, 1):
+            new[1:] |= column[1:] != column[:-1]
+            if size == 1:
+                continue
+            first = np.flatnonzero(new)
+            sums = np.add.reduceat(n, first)
+            kept = sums >= (min_count if size > 2 else 0)
+            kept[[0, -1]] = True
+            kept &= column[first] > 0
+            first = first[kept]
+            columns = [c[first] for c in words[:size]] + [np.full(len(first), -1)] * (len(words) - size)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, sums[kept]]], names=[*_EDGE, "n"])
+
+
 def _frequent_phrases(edges: DataFrame, min_count: int) -> DataFrame:
     """ids (of two to four words) and n of the phrases that occur often enough."""
-    # All edges of a node go to one place once; the three sums below share this exchange.
-    edges = edges.repartition("w1", "w2", "w3")
-    total = F.sum("n").alias("n")
-    nodes = edges.groupBy("w1", "w2", "w3").agg(total)
-    pairs = nodes.groupBy("w1", "w2").agg(total)
-    often = F.col("n") >= min_count
-    return edges.where("w4 > 0").groupBy(*_EDGE).agg(total).where(often).select(F.array(*_EDGE).alias("ids"), "n").unionByName(
-        nodes.where("w3 > 0").where(often).select(F.array("w1", "w2", "w3").alias("ids"), "n")).unionByName(
-        pairs.where(often).select(F.array("w1", "w2").alias("ids"), "n"))
+    in_order = edges.repartition("w1", "w2", "w3").sortWithinPartitions(*_EDGE)
+    sums = in_order.mapInArrow(partial(_flows, min_count=min_count), edges.schema)
+    return sums.groupBy(*_EDGE).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select(
+        F.filter(F.array(*_EDGE), lambda word: word > 0).alias("ids"), "n")
 
 
 def _parts(ids: Column) -> Column:
@@ -116,7 +140,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, pe
     blocks = write_blocks(docs.select(F.lit(None).cast("int").alias("key"), F.coalesce("lang", F.lit(UNDETERMINED)).alias("kind"),
                                       F.lit(True).alias("counted"), "text"), split_pieces)
     frequent = count_words(blocks).where((F.col("n") >= min_count) & (F.col("word") != MARK_WORD))
-    words = frequent.withColumn("id", F.monotonically_increasing_id() + 1).checkpoint()
+    # Frequent words get small numbers, which take less room in the edges.
+    words = frequent.orderBy(F.desc("n")).withColumn("id", F.monotonically_increasing_id() + 1).checkpoint()
     edges = with_known_words(blocks, words.select("kind", "word", "id"), _edges, ", ".join(f"{c} long" for c in [*_EDGE, "n"]))
     phrases = _frequent_phrases(edges, min_count).checkpoint()
     counts = phrases.unionByName(words.select(F.array("id").alias("ids"), "n"))
