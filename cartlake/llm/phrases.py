@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.language import UNDETERMINED
-from cartlake.llm.vocabulary import MARK, MARK_WORD, count_words, from_planes, listed_words, with_known_words, write_blocks
+from cartlake.llm.vocabulary import MARK, MARK_WORD, count_words, from_planes, listed_words, planes, with_known_words, write_blocks
 
 #: Occurrences from which a phrase counts, and phrases reported per language.
 MIN_COUNT, TOP = 30, 2000
@@ -45,9 +45,9 @@ def _codes(columns: list[np.ndarray]) -> np.ndarray:
     return code
 
 
-def _edges(block: dict, known: pa.Table) -> pa.Table:
-    """Edges of a block with their weights; 0 stands for what ends an edge."""
-    tokens = from_planes(block["tokens"])
+def _edges(keys: pa.Array, sizes: np.ndarray, tokens: np.ndarray, known: pa.Table, buckets: int) -> pa.Table:
+    """Edges of a block with their weights, in order and packed by bucket of their node; 0 stands for what ends an edge."""
+    known = known.sort_by("id")
     rank = np.zeros(tokens.max(initial=0) + 1, dtype=np.int64)  # known words of the block, numbered from 1
     rank[known.column("at").to_numpy()] = np.arange(1, known.num_rows + 1)
     ids = np.concatenate(([0], known.column("id").to_numpy()))
@@ -56,7 +56,21 @@ def _edges(block: dict, known: pa.Table) -> pa.Table:
     third = words[at + 2]
     columns = [words[at], words[at + 1], third, np.where(third > 0, words[at + 3], 0)]
     _, first, weights = np.unique(_codes(columns), return_index=True, return_counts=True)
-    return pa.table([*(pa.array(ids[c[first]]) for c in columns), pa.array(weights.astype(np.int64))], names=[*_EDGE, "n"])
+    edges = [ids[c[first]] for c in columns]
+    bucket = (edges[0] * 1_000_003 + edges[1]) * 1_000_003 + edges[2]
+    bucket = (bucket ^ (bucket >> 29)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+    rows = [[bucket[order[i]], *(planes(c[order[i:j]]) for c in [*edges, weights])] for i, j in zip(cuts, cuts[1:])]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, [pa.int64()] + [pa.binary()] * 5)], names=["bucket", *_EDGE, "n"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.select([*_EDGE, "n"]).to_pylist():
+            columns = {name: from_planes(packed) for name, packed in row.items()}
+            columns["pair"] = (columns["w1"] << 31) + columns["w2"]
+            yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
 
 
 def _flows(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
@@ -68,7 +82,7 @@ def _flows(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.Rec
     for batch in batches:
         if not batch.num_rows:
             continue
-        *words, n = (c.to_numpy() for c in batch.columns)
+        *words, n = (batch.column(c).to_numpy() for c in [*_EDGE, "n"])
         new = np.zeros(len(n), dtype=bool)
         new[0] = True
         for size, column in enumerate(words, 1):
@@ -87,8 +101,10 @@ def _flows(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.Rec
 
 def _frequent_phrases(edges: DataFrame, min_count: int) -> DataFrame:
     """ids (of two to four words) and n of the phrases that occur often enough."""
-    in_order = edges.repartition("w1", "w2", "w3").sortWithinPartitions(*_EDGE)
-    sums = in_order.mapInArrow(partial(_flows, min_count=min_count), edges.schema)
+    schema = ", ".join(f"{c} long" for c in [*_EDGE, "n"])
+    # The pair in one number settles most comparisons of the sort.
+    in_order = edges.repartition("bucket").mapInArrow(_unpacked, f"{schema}, pair long").sortWithinPartitions("pair", *_EDGE)
+    sums = in_order.mapInArrow(partial(_flows, min_count=min_count), schema)
     return sums.groupBy(*_EDGE).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select(
         F.filter(F.array(*_EDGE), lambda word: word > 0).alias("ids"), "n")
 
@@ -142,7 +158,9 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, pe
     frequent = count_words(blocks).where((F.col("n") >= min_count) & (F.col("word") != MARK_WORD))
     # Frequent words get small numbers, which take less room in the edges.
     words = frequent.orderBy(F.desc("n")).withColumn("id", F.monotonically_increasing_id() + 1).checkpoint()
-    edges = with_known_words(blocks, words.select("kind", "word", "id"), _edges, ", ".join(f"{c} long" for c in [*_EDGE, "n"]))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = with_known_words(blocks, words.select("kind", "word", "id"), partial(_edges, buckets=buckets),
+                             ", ".join(["bucket long", *(f"{c} binary" for c in [*_EDGE, "n"])]))
     phrases = _frequent_phrases(edges, min_count).checkpoint()
     counts = phrases.unionByName(words.select(F.array("id").alias("ids"), "n"))
     scored = _scored(_compacted(phrases, percent), counts)

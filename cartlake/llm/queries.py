@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import contamination, hamming, language, line_runs, mixing, pages, phrases, pii, quality, simhash, substrings
+from cartlake.llm import contamination, hamming, language, line_runs, markov, mixing, pages, phrases, pii, quality, simhash, substrings
 from cartlake.session import prepare
 
 #: Score from which a document counts as good.
@@ -100,3 +100,9 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of two to four words of each language that occur far more often than their parts suggest."""
     return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 likelihood of every document under a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return markov.score_texts(_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text"))

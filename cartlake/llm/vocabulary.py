@@ -32,12 +32,12 @@ _BLOCK = "block long, sizes binary, tokens binary, kinds array<string>, words ar
 
 
 def planes(numbers: np.ndarray) -> bytes:
-    """Numbers below 2 ** 32 with all first bytes first: small ones leave long runs of zeros, which compress."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """64-bit numbers with all first bytes first: small ones leave long runs of zeros, which compress."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def from_planes(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def _number(piece: pa.RecordBatch, split: Callable[[bytes], list[bytes]]) -> dict[str, pa.Array | list]:
@@ -94,11 +94,13 @@ def count_words(blocks: DataFrame) -> DataFrame:
     return listed_words(blocks).where("n > 0").groupBy("kind", "word").agg(F.sum("n").alias("n"))
 
 
-def with_known_words(blocks: DataFrame, known: DataFrame, compute: Callable[[dict, pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+def with_known_words(blocks: DataFrame, known: DataFrame, compute: Callable[[pa.Array, np.ndarray, np.ndarray, pa.Table], pa.Table],
+                     schema: StructType | str) -> DataFrame:
     """Apply `compute` to every block, with the rows of `known` (kind, word, ...) for its words.
 
-    It gets the block as a dict and a table with `at`, the word's number in the
-    block, and the further columns of `known`.
+    It gets the block's keys, sizes and tokens, the last two as numbers, and a
+    table with `at`, the word's number in the block, and the further columns of
+    `known`.
     """
     rest = [c for c in known.columns if c not in ("kind", "word")]
     words = known.select(F.col("kind").alias("k"), F.col("word").alias("w"), *rest)
@@ -106,6 +108,7 @@ def with_known_words(blocks: DataFrame, known: DataFrame, compute: Callable[[dic
         words, F.col("kind").eqNullSafe(F.col("k")) & (F.col("word") == F.col("w"))).select("block", "at", *rest)
 
     def run(block: pa.Table, rows: pa.Table) -> pa.Table:
-        return compute(block.to_pylist()[0], rows)
+        sizes, tokens = (from_planes(block.column(c)[0].as_py()) for c in ("sizes", "tokens"))
+        return compute(block.column("keys")[0].values, sizes, tokens, rows)
 
     return blocks.select(F.col("block").alias("number"), "keys", "sizes", "tokens").groupBy("number").cogroup(found.groupBy("block")).applyInArrow(run, schema)
