@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ _HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:svg|object)\b[^>]*+(?<=/)>|<(script|style|noscript|template|textarea|title|iframe|svg|object|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>",
     re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>""")
+#: A tag that ends at the next >, as all do after a quote that is never closed.
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -97,8 +100,26 @@ def _within(node: _Node | None, tag: str) -> _Node | None:
     return node
 
 
+#: Put behind a page, so that every search for the end of a tag finds one.
+_END = "\0>"
+
+
+def _tags(page: str) -> Iterator[re.Match]:
+    pattern, at = _TAG, 0
+    while (at := page.find("<", at)) >= 0:
+        tag = pattern.match(page, at)
+        if not tag and (tag := _PLAIN_TAG.match(page, at)):
+            pattern = _PLAIN_TAG
+        if tag and tag[0].endswith(_END):
+            return  # never closed, so it is text
+        if tag:
+            yield tag
+        at = tag.end() if tag else at + 1
+
+
 def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     """Elements in page order, and pieces of text, each with its element's number; -1 marks the end of a block."""
+    page = _HIDDEN.sub("", page + _END)
     root = _Node("body", None, False, False)
     nodes, stack, texts = [root], [0], []
     open_tags: dict[str, int] = {}
@@ -117,7 +138,7 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
                     pop()
 
     at = 0
-    for tag in _TAG.finditer(page):
+    for tag in _tags(page):
         if tag.start() > at:
             texts.append((stack[-1], page[at:tag.start()]))
         at = tag.end()
@@ -142,8 +163,7 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[int, str]]]:
         nodes.append(_Node(name, parent, _is_aside(name, parent), _has_aside_name(name, attributes)))
         stack.append(len(nodes) - 1)
         open_tags[name] = open_tags.get(name, 0) + 1
-    if at < len(page):
-        texts.append((stack[-1], page[at:]))
+    texts.append((stack[-1], page[at:].removesuffix(_END)))
     while len(stack) > 1:
         pop()
     root.end = len(nodes)
@@ -183,9 +203,10 @@ def _measure(nodes: list[_Node], texts: list[tuple[int, str]]) -> None:
 def _article(nodes: list[_Node]) -> list[int]:
     """Elements whose subtrees make the article.
 
-    The subtree with the largest sum is the core.  The least density on its path
-    to the body is the threshold: neighbours along the path that reach it belong
-    to the article as well, and an <article> or <main> around the core counts whole.
+    The subtree with the largest sum is the core.  Neighbours along its path to
+    the body belong to the article as well, but those made up mostly of links
+    only if they reach the least density on that path.  An <article> or <main>
+    around the core counts whole.
     """
     core = max(range(len(nodes)), key=lambda i: (nodes[i].sum, -i))
     around = _within(nodes[core], "article") or _within(nodes[core], "main")
@@ -199,7 +220,8 @@ def _article(nodes: list[_Node]) -> list[int]:
     threshold = min(n.density for n in path)
     on_path = set(map(id, path))
     return [i for i, n in enumerate(nodes) if i == core or (
-        id(n) not in on_path and n.parent and id(n.parent) in on_path and n.parent is not nodes[core] and n.density >= threshold > 0)]
+        id(n) not in on_path and n.parent and id(n.parent) in on_path and n.parent is not nodes[core]
+        and (2 * n.link_chars < n.chars or n.density >= threshold > 0))]
 
 
 def main_text(page: bytes) -> str:
@@ -207,7 +229,7 @@ def main_text(page: bytes) -> str:
 
     Character references are decoded and white space within a block becomes one space.
     """
-    nodes, texts = _parse(_HIDDEN.sub(" ", page.decode()))
+    nodes, texts = _parse(page.decode())
     _measure(nodes, texts)
     inside = [False] * len(nodes)
     for i in _article(nodes):

@@ -31,13 +31,13 @@ MARK_WORD = "\n"
 _BLOCK = "block long, sizes binary, tokens binary, kinds array<string>, words array<string>, counts array<long>"
 
 
-def planes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with all first bytes first: small ones leave long runs of zeros, which compress."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def planes(numbers: np.ndarray, size: int = 8) -> bytes:
+    """Numbers of `size` bytes with all first bytes first: small ones leave long runs of zeros, which compress."""
+    return numbers.astype(f"<i{size}").view(np.uint8).reshape(-1, size).T.tobytes()
 
 
-def from_planes(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def from_planes(packed: bytes, size: int = 8) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(size, -1).T).view(f"<i{size}").ravel().astype(np.int64, copy=False)
 
 
 def _number(piece: pa.RecordBatch, split: Callable[[bytes], list[bytes]]) -> dict[str, pa.Array | list]:
@@ -52,7 +52,7 @@ def _number(piece: pa.RecordBatch, split: Callable[[bytes], list[bytes]]) -> dic
     words = [MARK_WORD.encode() if w == MARK else w for own in numbers.values() for w in own]
     kinds = pa.array(list(numbers), pa.string()).take(pa.array(np.repeat(np.arange(len(numbers)), [len(own) for own in numbers.values()])))
     counted = np.repeat(piece.column("counted").to_numpy(zero_copy_only=False).astype(bool), sizes)
-    return {"sizes": [planes(sizes)], "tokens": [planes(tokens)], "kinds": [kinds.take(pa.array(order))],
+    return {"sizes": [planes(sizes, 4)], "tokens": [planes(tokens, 4)], "kinds": [kinds.take(pa.array(order))],
             "words": [pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(order))],
             "counts": [np.bincount(tokens[counted], minlength=len(order))]}
 
@@ -108,7 +108,7 @@ def with_known_words(blocks: DataFrame, known: DataFrame, compute: Callable[[pa.
         words, F.col("kind").eqNullSafe(F.col("k")) & (F.col("word") == F.col("w"))).select("block", "at", *rest)
 
     def run(block: pa.Table, rows: pa.Table) -> pa.Table:
-        sizes, tokens = (from_planes(block.column(c)[0].as_py()) for c in ("sizes", "tokens"))
+        sizes, tokens = (from_planes(block.column(c)[0].as_py(), 4) for c in ("sizes", "tokens"))
         return compute(block.column("keys")[0].values, sizes, tokens, rows)
 
     return blocks.select(F.col("block").alias("number"), "keys", "sizes", "tokens").groupBy("number").cogroup(found.groupBy("block")).applyInArrow(run, schema)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,17 @@ def test_short_lines_count_together(spark):
     assert [tuple(x) for r in found if r.doc_id == 1 for x in r.deleted_runs] == [(1, 31)]
 
 
+def test_long_documents_with_many_runs_take_seconds(spark):
+    """Made-up text: every second line of the second document is in the first, too."""
+    shared = [f"line number {i} that both of the documents have" for i in range(0, 10_000, 2)]
+    own = [line if i % 2 else f"line number {i} of the second document by itself" for i, line in enumerate(x for x in shared for _ in "ab")]
+    docs = spark.createDataFrame([(1, "\n".join(shared)), (2, "\n".join(own))], "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: r for r in line_runs.delete_repeated_runs(docs).where(F.length("text") > 0).collect()}
+    assert time.monotonic() - started < 30
+    assert found[2].text == "\n".join(own[::2]) and len(found[2].deleted_runs) == 5000
+
+
 def test_mixture_meets_its_targets(spark):
     rows = with_repeats(documents(2, n=400))
     sizes = mixing.measure(spark.createDataFrame(rows, SCHEMA).select("doc_id", "source", "text")).cache()
@@ -196,6 +208,27 @@ def test_names_that_only_contain_a_listed_word_keep_their_text():
     assert pages.main_text(f"<article><p>{prose}</p></article><div id=comments>{f'<p>{prose}</p>' * 4}</div>".encode()) == line
 
 
+def test_headings_and_short_paragraphs_around_the_core_stay():
+    core = "<div><p>The longest part of this page, by far, has many words.</p><p>It has another paragraph, too.</p></div>"
+    links = '<div><a href="/a">One</a> <a href="/b">Two</a> <a href="/c">Three</a></div>'
+    page = f"<body>{links}<h1>Title</h1>{core}<p>Short end.</p>{links}</body>"
+    assert pages.main_text(page.encode()) == (
+        "Title\nThe longest part of this page, by far, has many words.\nIt has another paragraph, too.\nShort end.")
+
+
+def test_markup_within_a_word_adds_no_space():
+    assert pages.main_text(b"<p>foo<!--c-->bar<script>x</script>baz <b>q</b>ux, 5 > 4</p>") == "foobarbaz qux, 5 > 4"
+    assert pages.main_text(b"<p>left open</p>at the end > here") == "left open\nat the end > here"
+
+
+def test_malformed_pages_take_linear_time():
+    started = time.monotonic()
+    for part in ("<a", "<!", "<svg", '<a "', '<a ">" ', "<div ", "<!--", "<p><b>", "<header>", "< "):
+        pages.main_text((part * (1_000_000 // len(part))).encode())
+    assert time.monotonic() - started < 60
+    assert pages.main_text(b"<p>first</p><p title=\"never closed>second</p><p>third</p>") == "first\nsecond\nthird"
+
+
 def test_text_after_drawings_and_in_formulas_stays():
     prose = "This is a long sentence of the article, with enough words to count as text."
     page = f"""<p>{prose}<svg class="icon" /> After it.<p>{prose} <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math> holds.
