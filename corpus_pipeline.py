@@ -22,10 +22,11 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or without letters."""
+    """Drop documents whose language can't be told, those without text or letters, and name the language of those that lack one."""
     profiles = language.learn_profiles(docs)
     rows = docs.select(F.struct("*").alias("doc"), "text")
-    return language.identify_language(rows, profiles).where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
+    told = language.identify_language(rows, profiles).where(F.col("lang_pred") != language.UNDETERMINED)
+    return told.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
