@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import session as _session
-from cartlake.operators import analytics, audit, behaviour, features, quality, reconcile, reports
+from cartlake.operators import analytics, audit, behaviour, features, quality, reconcile, reports, timelines
 from cartlake.plans import layers, refresh
 from cartlake.plans.inputs import Sources, as_date
 from cartlake.schemas import LAYER_TABLES
@@ -553,6 +553,38 @@ def backfill_partition_check(spark: SparkSession, source: str, scheduled: list[_
     return reconcile.snapshot_completeness(snapshots, Sources(spark, source).raw("customers"), scheduled)
 
 
+# ---------------------------------------------------------------- order in time
+
+def orders_as_of_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Every order with the segment and state its customer had when ordering."""
+    src = Sources(spark, source)
+    return timelines.orders_as_of_customer(src.orders_current, src.raw("customers"))
+
+
+def rolling_unique_buyers(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct buyers per sales channel over the last 7, 30 and 90 days, for every day."""
+    src = Sources(spark, source)
+    return timelines.rolling_unique_buyers(src.orders_current, src.payments_validated)
+
+
+def churn_survival(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Share of customers still active after each length of tenure, per segment."""
+    src = Sources(spark, source, as_of)
+    return timelines.churn_survival(src.customers_clean, src.as_of)
+
+
+def stock_allocation(spark: SparkSession, source: str) -> DataFrame:
+    """Warehouse stock handed out to open orders, first come first served, and what can't be served."""
+    src = Sources(spark, source)
+    return timelines.stock_allocation(src.orders_current, src.inventory_clean)
+
+
+def revenue_shifts(spark: SparkSession, source: str, first="2023-01-01", last="2024-12-31") -> DataFrame:
+    """Days on which a sales channel's revenue moved to a lastingly different level."""
+    src = Sources(spark, source)
+    return timelines.revenue_shifts(src.orders_current, src.payments_validated, as_date(first), as_date(last))
+
+
 # ---------------------------------------------------------------- models
 
 def _scores(spark: SparkSession, source: str, table: str, spec_name: str, as_of=None) -> DataFrame:
