@@ -126,18 +126,23 @@ def _coded(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[np.nd
         yield batch.column("id").to_numpy(zero_copy_only=False)[rows], codes
 
 
-def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10, bits: int = 64) -> DataFrame:
+def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10, bits: int | None = None) -> DataFrame:
     """The `k` rows of `vectors` nearest to each row of `queries`, both (id, vector), by Hamming distance of sign codes.
 
     Returns query_id, rank (from 1), id and distance; smaller ids win ties and a
     row isn't its own neighbour; rows that share an id count as the nearest of them.  Rows without an id or without exactly `bits`
-    numbers have no code and take no part; a null number counts as 0.
+    numbers, by default as many as most vectors have, have no code and take no
+    part; a null number counts as 0.
 
     The queries go to the tasks in blocks of about QUERIES; every task searches
     the rows it has read, and only the nearest of each task are shuffled.
     """
     spark = vectors.sparkSession
     vectors, queries = (t.select(F.col("id").cast("long").alias("id"), "vector").where(F.col("id").isNotNull()) for t in (vectors, queries))
+    if bits is None:
+        widths = vectors.where(F.size("vector") > 0).groupBy(F.size("vector").alias("width")).count()
+        usual = widths.orderBy(F.desc("count"), F.desc("width")).first()
+        bits = usual.width if usual else SEGMENT
     blocks = max(1, -(-queries.count() // QUERIES))
     parts = []
     for block in range(blocks):

@@ -253,6 +253,16 @@ def test_nearest_codes_match_a_full_scan(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_codes_have_as_many_bits_as_most_vectors(spark):
+    vectors = np.random.default_rng(12).normal(size=(120, 100))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(500 + i, [1.0] * 64) for i in range(9)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = hamming.nearest_codes(table, table.where("id = 7"), 5).orderBy("rank").collect()
+    ones = vectors > 0
+    assert [(r.distance, r.id) for r in found] == sorted((int((ones[7] != ones[i]).sum()), i) for i in range(120) if i != 7)[:5]
+    assert hamming.nearest_codes(table.limit(0), table.limit(0)).count() == 0
+
+
 def test_repeated_ids_take_one_place_among_the_nearest(spark):
     rng = np.random.default_rng(14)
     base = rng.normal(size=64)
