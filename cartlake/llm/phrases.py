@@ -28,6 +28,8 @@ MIN_COUNT, TOP = 30, 2000
 #: A phrase is dropped if a longer one around it has at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 SCORE_SCALE = 1_000_000
+#: Words whose edges share a bucket, about, and edges held before alike ones are added up.
+BUCKET_WORDS, HELD_EDGES = 1 << 20, 1 << 21
 _EDGE = ["w1", "w2", "w3", "w4"]
 _ENDS = bytes.maketrans(b".,;:!?\n\v\f\r", MARK * 10)
 
@@ -37,74 +39,70 @@ def split_pieces(text: bytes) -> list[bytes]:
     return (text.lower().translate(_ENDS) + MARK).replace(MARK, b" " + MARK + b" ").split()
 
 
-def _codes(columns: list[np.ndarray]) -> np.ndarray:
-    """One number for each row of the columns, alike where the rows are."""
-    code = columns[0]
-    for column in columns[1:]:
-        code = np.unique(code, return_inverse=True)[1] * (int(column.max(initial=0)) + 1) + column
-    return code
+def _merged(edges: np.ndarray) -> np.ndarray:
+    """Edges (four words and the weight of each) in order, alike ones added up."""
+    edges = edges[:, np.lexsort(edges[3::-1])]
+    new = np.ones(edges.shape[1], dtype=bool)
+    new[1:] = (edges[:4, 1:] != edges[:4, :-1]).any(axis=0)
+    first = np.flatnonzero(new)
+    return np.vstack((edges[:4, first], np.add.reduceat(edges[4], first))) if len(first) else edges
 
 
 def _edges(keys: pa.Array, sizes: np.ndarray, tokens: np.ndarray, known: pa.Table, buckets: int) -> pa.Table:
-    """Edges of a block with their weights, in order and packed by bucket of their node; 0 stands for what ends an edge."""
-    known = known.sort_by("id")
-    rank = np.zeros(tokens.max(initial=0) + 1, dtype=np.int64)  # known words of the block, numbered from 1
-    rank[known.column("at").to_numpy()] = np.arange(1, known.num_rows + 1)
-    ids = np.concatenate(([0], known.column("id").to_numpy()))
-    words = np.concatenate((rank[tokens], [0, 0, 0]))
+    """Edges of a block, packed by bucket of their node; 0 stands for what ends an edge."""
+    ids = np.zeros(tokens.max(initial=0) + 1, dtype=np.int64)
+    ids[known.column("at").to_numpy()] = known.column("id").to_numpy()
+    words = np.concatenate((ids[tokens], [0, 0, 0]))
     at = np.flatnonzero((words[:-3] > 0) & (words[1:-2] > 0))
     third = words[at + 2]
-    columns = [words[at], words[at + 1], third, np.where(third > 0, words[at + 3], 0)]
-    _, first, weights = np.unique(_codes(columns), return_index=True, return_counts=True)
-    edges = [ids[c[first]] for c in columns]
+    edges = _merged(np.stack((words[at], words[at + 1], third, np.where(third > 0, words[at + 3], 0), np.ones_like(at))))
     bucket = (edges[0] * 1_000_003 + edges[1]) * 1_000_003 + edges[2]
     bucket = (bucket ^ (bucket >> 29)) % buckets
     order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-    rows = [[bucket[order[i]], *(planes(c[order[i:j]]) for c in [*edges, weights])] for i, j in zip(cuts, cuts[1:])]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, [pa.int64()] + [pa.binary()] * 5)], names=["bucket", *_EDGE, "n"])
+    bucket, edges = bucket[order], edges[:, order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    packed = [pa.compress(planes(edges[:, i:j].ravel()), codec="zstd", asbytes=True) for i, j in zip(cuts, cuts[1:])]
+    return pa.table([pa.array(bucket[cuts[:-1]]), pa.array(np.diff(cuts)), pa.array(packed, pa.binary())], names=["bucket", "size", "edges"])
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.select([*_EDGE, "n"]).to_pylist():
-            columns = {name: from_planes(packed) for name, packed in row.items()}
-            columns["pair"] = (columns["w1"] << 31) + columns["w2"]
-            yield pa.RecordBatch.from_pydict({name: pa.array(c) for name, c in columns.items()})
-
-
-def _flows(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Sum sorted edges to edges, nodes and pairs, where -1 stands for the words that these lack.
+def _flows(edges: np.ndarray, min_count: int) -> pa.RecordBatch:
+    """Sum all edges of some nodes to frequent edges and nodes, and to pairs, where -1 stands for the words that these lack.
 
-    Sums that are whole and too small are left out.  Those at the ends of a
-    batch, and those of pairs, whose nodes lie in several places, need adding up.
+    The nodes of a pair lie in several buckets, so all pairs are kept.
     """
+    *words, weights = _merged(edges)
+    new, found = np.zeros(len(weights), dtype=bool), []
+    new[:1] = True
+    new[1:] = words[0][1:] != words[0][:-1]
+    for size in (2, 3, 4):
+        new[1:] |= words[size - 1][1:] != words[size - 1][:-1]
+        first = np.flatnonzero(new)
+        sums = np.add.reduceat(weights, first)
+        kept = (words[size - 1][first] > 0) & ((size == 2) | (sums >= min_count))
+        found.append(np.vstack([w[first[kept]] for w in words[:size]] + [np.full(int(kept.sum()), -1)] * (4 - size) + [sums[kept]]))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=[*_EDGE, "n"])
+
+
+def _bucket_flows(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Flows of one bucket after the other; rows come in the order of their buckets."""
+    current, held = None, []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        *words, n = (batch.column(c).to_numpy() for c in [*_EDGE, "n"])
-        new = np.zeros(len(n), dtype=bool)
-        new[0] = True
-        for size, column in enumerate(words, 1):
-            new[1:] |= column[1:] != column[:-1]
-            if size == 1:
-                continue
-            first = np.flatnonzero(new)
-            sums = np.add.reduceat(n, first)
-            kept = sums >= (min_count if size > 2 else 0)
-            kept[[0, -1]] = True
-            kept &= column[first] > 0
-            first = first[kept]
-            columns = [c[first] for c in words[:size]] + [np.full(len(first), -1)] * (len(words) - size)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, sums[kept]]], names=[*_EDGE, "n"])
+        for bucket, size, packed in zip(*(batch.column(c) for c in ("bucket", "size", "edges"))):
+            if bucket.as_py() != current and held:
+                yield _flows(np.concatenate(held, axis=1), min_count)
+                held = []
+            current = bucket.as_py()
+            held.append(from_planes(pa.decompress(packed.as_buffer(), 40 * size.as_py(), codec="zstd")).reshape(5, -1))
+            if sum(e.shape[1] for e in held[1:]) > HELD_EDGES:
+                held = [_merged(np.concatenate(held, axis=1))]
+    if held:
+        yield _flows(np.concatenate(held, axis=1), min_count)
 
 
 def _frequent_phrases(edges: DataFrame, min_count: int) -> DataFrame:
     """ids (of two to four words) and n of the phrases that occur often enough."""
-    schema = ", ".join(f"{c} long" for c in [*_EDGE, "n"])
-    # The pair in one number settles most comparisons of the sort.
-    in_order = edges.repartition("bucket").mapInArrow(_unpacked, f"{schema}, pair long").sortWithinPartitions("pair", *_EDGE)
-    sums = in_order.mapInArrow(partial(_flows, min_count=min_count), schema)
+    sums = edges.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        partial(_bucket_flows, min_count=min_count), ", ".join(f"{c} long" for c in [*_EDGE, "n"]))
     return sums.groupBy(*_EDGE).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select(
         F.filter(F.array(*_EDGE), lambda word: word > 0).alias("ids"), "n")
 
@@ -158,9 +156,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, pe
     frequent = count_words(blocks).where((F.col("n") >= min_count) & (F.col("word") != MARK_WORD))
     # Frequent words get small numbers, which take less room in the edges.
     words = frequent.orderBy(F.desc("n")).withColumn("id", F.monotonically_increasing_id() + 1).checkpoint()
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = with_known_words(blocks, words.select("kind", "word", "id"), partial(_edges, buckets=buckets),
-                             ", ".join(["bucket long", *(f"{c} binary" for c in [*_EDGE, "n"])]))
+    buckets = 1 + (words.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
+    edges = with_known_words(blocks, words.select("kind", "word", "id"), partial(_edges, buckets=buckets), "bucket long, size long, edges binary")
     phrases = _frequent_phrases(edges, min_count).checkpoint()
     counts = phrases.unionByName(words.select(F.array("id").alias("ids"), "n"))
     scored = _scored(_compacted(phrases, percent), counts)

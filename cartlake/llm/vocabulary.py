@@ -36,7 +36,7 @@ def planes(numbers: np.ndarray, size: int = 8) -> bytes:
     return numbers.astype(f"<i{size}").view(np.uint8).reshape(-1, size).T.tobytes()
 
 
-def from_planes(packed: bytes, size: int = 8) -> np.ndarray:
+def from_planes(packed: bytes | pa.Buffer, size: int = 8) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(size, -1).T).view(f"<i{size}").ravel().astype(np.int64, copy=False)
 
 
