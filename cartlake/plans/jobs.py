@@ -277,7 +277,8 @@ def _lake_with_audit(spark: SparkSession, source: str) -> tuple[str, str]:
 def quality_gate(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Publish the quality report and its audit events, then fail if any rule failed; returns the gate summary."""
     root, audit_path = _lake_with_audit(spark, source)
-    return run_quality_gate(spark, quality_report(spark, source, as_of), root, audit_path,
+    report = publish(quality_report(spark, source, as_of), "gold", "quality_report")
+    return run_quality_gate(spark, report, root, audit_path,
                             _session.new_batch_id(), _session.run_timestamp())
 
 
@@ -316,12 +317,11 @@ BACKFILL_DATES = ["2024-09-30", "2024-10-31", "2024-11-30", "2024-12-31"]
 
 
 def customer_features_backfill(spark: SparkSession, source: str, snapshot_dates=None) -> DataFrame:
-    """Point-in-time churn features for month-end snapshots, one partition per date."""
+    """Point-in-time churn features for month-end snapshots; replaces these dates of the stored table and no others."""
     from cartlake.plans import runs
 
-    root = _session.new_run_root(spark, "backfill")
     return runs.backfill_from_extracts(spark, source, snapshot_dates or BACKFILL_DATES,
-                                       f"{root}/features/customer_features_backfill")
+                                       f"{_session.shared_dir(spark)}/published/features/customer_features_backfill")
 
 
 # ---------------------------------------------------------------- audit log

@@ -193,16 +193,27 @@ def customer_features_backfill(raw: dict[str, DataFrame], snapshot_dates) -> Dat
 
 
 def write_backfill(df: DataFrame, path: str) -> None:
-    """Write snapshot partitions, replacing only the snapshot dates present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
+    """Write snapshot partitions to a new version folder; they replace only the snapshot dates present in ``df``.
+
+    Nothing stored before is touched, so a stop at any point leaves the table as it was.
+    """
+    version = f"v{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    df.write.partitionBy("snapshot_date").parquet(f"{path}/version={version}")
+
+
+def read_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """The stored snapshots, each date as last written."""
+    rows = spark.read.parquet(path)
+    newest = rows.groupBy(F.col("snapshot_date").alias("date")).agg(F.max("version").alias("newest"))
+    return rows.join(newest, (F.col("snapshot_date") == F.col("date")) & (F.col("version") == F.col("newest"))).drop("date", "newest", "version")
 
 
 def backfill_from_extracts(spark: SparkSession, raw_root: str, snapshot_dates, path: str) -> DataFrame:
-    """Backfill over a folder of raw extracts, written to ``path``; returns the table read back."""
+    """Backfill over a folder of raw extracts, written to ``path``; returns the given dates as written."""
     _session.prepare(spark)
     raw = {t: read_extract(spark, raw_root, t) for t in ("customers", "orders", "payments", "clickstream")}
     write_backfill(customer_features_backfill(raw, snapshot_dates), path)
-    written = spark.read.parquet(path)
+    written = read_backfill(spark, path).where(F.col("snapshot_date").isin([as_date(d) for d in snapshot_dates]))
     cols = ["snapshot_date"] + [c for c in written.columns if c != "snapshot_date"]
     return written.select(*cols)
 

@@ -159,5 +159,25 @@ def test_backfill_replaces_only_given_dates(spark, tmp_path):
     c = spark.createDataFrame([(dt.date(2024, 1, 31), "C", 3)], "snapshot_date date, customer_id string, v int")
     for df in (a, b, c):
         runs.write_backfill(df, path)
-    got = {r.snapshot_date: r.v for r in spark.read.parquet(path).collect()}
+    got = {r.snapshot_date: r.v for r in runs.read_backfill(spark, path).collect()}
     assert got == {dt.date(2024, 1, 31): 3, dt.date(2024, 2, 29): 2}
+
+
+def test_backfill_job_keeps_other_dates(spark, sf0001):
+    from cartlake.session import shared_dir
+
+    first = jobs.customer_features_backfill(spark, sf0001, ["2024-02-29", "2024-03-31"])
+    n = first.where("snapshot_date = '2024-02-29'").count()
+    again = jobs.customer_features_backfill(spark, sf0001, ["2024-03-31"])
+    assert {r.snapshot_date for r in again.select("snapshot_date").distinct().collect()} == {dt.date(2024, 3, 31)}
+    stored = runs.read_backfill(spark, f"{shared_dir(spark)}/published/features/customer_features_backfill")
+    assert stored.where("snapshot_date = '2024-02-29'").count() == n > 0
+    assert stored.groupBy("snapshot_date", "customer_id").count().where("count > 1").isEmpty()
+
+
+def test_quality_gate_publishes_its_report(spark, sf001):
+    from cartlake.sources.published import read_published
+
+    gate = jobs.quality_gate(spark, sf001).first()
+    assert gate.gate_passed and read_published(spark, "gold", "quality_report").count() == gate.rules
+    assert jobs.table_preview(spark, sf001, n=3).count() == 3
