@@ -12,16 +12,16 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import session as _session
-from cartlake.operators import analytics, audit, behaviour, features, quality, reconcile, reports, timelines
+from cartlake.operators import analytics, audit, behaviour, features, quality, reconcile, rejects, reports, timelines
 from cartlake.plans import layers, refresh
 from cartlake.plans.inputs import Sources, as_date
-from cartlake.schemas import LAYER_TABLES
+from cartlake.schemas import EXTRACT_FILES, LAYER_TABLES
 from cartlake.sources.published import publish
 from cartlake.sources.raw import read_table, write_table
 
@@ -553,6 +553,17 @@ def backfill_partition_check(spark: SparkSession, source: str, scheduled: list[_
     return reconcile.snapshot_completeness(snapshots, Sources(spark, source).raw("customers"), scheduled)
 
 
+def rejected_values(spark: SparkSession, source: str) -> DataFrame:
+    """Values per source column that cleaning can't read; the raw rows that hold them go to quarantine tables."""
+    src = Sources(spark, source)
+    parts = []
+    for (table, extract), cleaned in zip(EXTRACT_FILES.items(), LAYER_TABLES["silver"], strict=True):
+        schema = src.silver(cleaned).schema
+        quarantined = publish(rejects.rows_with_rejects(src.raw(table), schema), "quarantine", extract)
+        parts.append(rejects.rejected_values(quarantined, schema, extract))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- order in time
 
 def orders_as_of_customer(spark: SparkSession, source: str) -> DataFrame:
