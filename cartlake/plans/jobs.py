@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import session as _session
-from cartlake.operators import analytics, audit, behaviour, features, quality, reconcile, rejects, reports, timelines
+from cartlake.operators import analytics, audit, baskets, behaviour, features, journeys, quality, reconcile, rejects, reports, timelines
 from cartlake.plans import layers, refresh
 from cartlake.plans.inputs import Sources, as_date
 from cartlake.schemas import EXTRACT_FILES, LAYER_TABLES
@@ -500,6 +500,22 @@ def customer_rfm(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     return behaviour.rfm_scores(marts(Sources(spark, source, as_of))["customer_ltv"])
 
 
+def channel_attribution(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue credited to each referrer by how much it contributes on customers' way to an order."""
+    src = Sources(spark, source)
+    return journeys.channel_attribution(src.clickstream_sessions, src.orders_current)
+
+
+def product_flow_rank(spark: SparkSession, source: str) -> DataFrame:
+    """Products scored by how shoppers move between them while browsing."""
+    return journeys.product_flow_rank(Sources(spark, source).clickstream_sessions)
+
+
+def frequent_baskets(spark: SparkSession, source: str) -> DataFrame:
+    """Sets of products that are often bought together, with support and lift."""
+    return baskets.frequent_baskets(Sources(spark, source).orders_current)
+
+
 def referential_integrity_check(spark: SparkSession, source: str) -> DataFrame:
     """References between the silver tables, and how many point to a row that doesn't exist."""
     src = Sources(spark, source)
