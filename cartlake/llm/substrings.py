@@ -1,6 +1,8 @@
 """Repeated word passages: every window of words that occurs more than once is removed.
 
-Windows are told apart by rolling Rabin-Karp hashes.  A task hashes all windows
+Windows are told apart by two independent rolling Rabin-Karp hashes, 80 bits
+together once there are 256 buckets; among 10 billion windows a mistaken pair
+is expected once in 20,000 runs.  A task hashes all windows
 of the texts it reads, settles repeats among them itself, and sends one packed
 list of the rest to each bucket of hash values; so a window that fills the
 corpus arrives at its bucket once per task piece, not once per copy.  A
@@ -27,11 +29,12 @@ WINDOW = 35
 HASHED_BYTES = 1 << 22
 #: Odd factors of the rolling hashes over bytes and over words, and the seed of the byte values.
 BYTE_FACTOR, WORD_FACTOR, SEED = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 11
-#: Bytes of a hash that are sent; its bucket stands for the highest ones.
-SENT = 7
+#: Bytes that are sent of a window's hash, whose bucket stands for the highest ones, and of its second, independent hash.
+SENT, SENT_CHECK = 7, 2
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_BYTE_VALUES = np.random.default_rng(SEED).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: What each byte counts in the first and in the second hash.
+_BYTE_VALUES, _CHECK_VALUES = np.random.default_rng(SEED).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 
 
 @lru_cache(maxsize=8)
@@ -59,8 +62,8 @@ def _rolled(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: in
     return _mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and first word of every window in some texts (binary, no nulls), in order."""
+def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, end of the second hash, text and first word of every window in some texts (binary, no nulls), in order."""
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
@@ -71,12 +74,24 @@ def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np
     touch = touch[inside[touch] & inside[touch + 1]]
     starts = np.sort(np.concatenate((np.flatnonzero(edge & inside[1:]), touch)))
     ends = np.sort(np.concatenate((np.flatnonzero(edge & inside[:-1]), touch)))
-    words = _rolled(_BYTE_VALUES[data], starts, ends, BYTE_FACTOR)
     first = np.searchsorted(starts, offsets)  # first word of each text
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    at = np.arange(max(0, len(words) - window + 1))
+    at = np.arange(max(0, len(starts) - window + 1))
     at = at[owner[at] == owner[at + window - 1]]
-    return _rolled(words, at, at + window, WORD_FACTOR), owner[at], at - first[owner[at]]
+    hashes, checks = (_rolled(_rolled(values[data], starts, ends, BYTE_FACTOR), at, at + window, WORD_FACTOR) for values in (_BYTE_VALUES, _CHECK_VALUES))
+    return hashes, checks.astype(np.uint16), owner[at], at - first[owner[at]]
+
+
+def _together(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which windows alike in both hashes are neighbours, and whether each but the first is like the one before."""
+    order = np.argsort(hashes, kind="stable")
+    if not len(order):
+        return order, np.empty(0, bool)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.flatnonzero(np.append(same, False) | np.concatenate(([False], same)))
+    windows = order[shared]
+    order[shared] = windows[np.lexsort((checks[windows], hashes[windows]))]
+    return order, same & (checks[order[1:]] == checks[order[:-1]])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -120,14 +135,13 @@ def _share(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Text key and place of all windows of a bucket whose hash occurs more than once; lists without hashes are known to repeat."""
+    """Text key and place of all windows of a bucket whose hashes occur more than once; lists without hashes are known to repeat."""
     rows, keys, places = _all_places(table)
-    sent = np.frombuffer(b"".join(r["hashes"] for r in rows), dtype=np.uint8).reshape(-1, SENT)
+    sent = np.frombuffer(b"".join(r["hashes"] for r in rows), dtype=np.uint8).reshape(-1, SENT + SENT_CHECK)
     hashes = np.zeros((len(sent), 8), dtype=np.uint8)
-    hashes[:, :SENT] = sent
+    hashes[:, :SENT] = sent[:, :SENT]
     hashes = hashes.view("<u8").ravel()
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
+    order, same = _together(hashes, np.ascontiguousarray(sent[:, SENT:]).view("<u2").ravel())
     repeated = np.zeros(len(hashes), dtype=bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     hashed = np.repeat([bool(r["hashes"]) for r in rows], [len(r["places"]) // 4 for r in rows])
@@ -149,11 +163,11 @@ def repeated_windows(docs: DataFrame, homes: int, window: int = WINDOW) -> DataF
         for batch in batches:
             for piece in pieces(batch, "text", most):
                 keys = piece.column("key").to_numpy().view(np.uint64)
-                hashes, owner, place = window_hashes(pc.fill_null(piece.column("text").cast(pa.large_binary()), b""), window)
+                hashes, checks, owner, place = window_hashes(pc.fill_null(piece.column("text").cast(pa.large_binary()), b""), window)
                 if not len(hashes):
                     continue
-                order = np.argsort(hashes, kind="stable")
-                same = np.concatenate(([False], hashes[order[1:]] == hashes[order[:-1]]))
+                order, same = _together(hashes, checks)
+                same = np.concatenate(([False], same))
                 known, one = np.empty((2, len(hashes)), dtype=bool)
                 known[order], one[order] = same | np.append(same[1:], False), ~same
                 rows = []
@@ -165,8 +179,9 @@ def repeated_windows(docs: DataFrame, homes: int, window: int = WINDOW) -> DataF
                 cuts = np.searchsorted(bucket[sent], np.arange(buckets + 1, dtype=np.uint64))
                 for b in np.flatnonzero(np.diff(cuts)).tolist():
                     at = sent[cuts[b]:cuts[b + 1]]
-                    low = hashes[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT].tobytes()
-                    rows.append((b, *_packed(keys, owner[at], place[at]), low))
+                    low = hashes[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT]
+                    both = np.hstack((low, checks[at].astype("<u2").view(np.uint8).reshape(-1, SENT_CHECK)))
+                    rows.append((b, *_packed(keys, owner[at], place[at]), both.tobytes()))
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
                                                  names=["bucket", "texts", "counts", "places", "hashes"])

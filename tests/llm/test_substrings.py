@@ -1,5 +1,7 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartlake.llm import substrings
@@ -25,5 +27,16 @@ def test_every_repeated_window_goes(spark, window, monkeypatch):
     assert sorted(map(tuple, found.collect()), key=str) == brute_force(rows, window)
 
 
+def test_windows_with_the_same_hash_are_told_apart_by_the_second(monkeypatch):
+    """All first hashes are forced to be the same; only the two places of "a b c" are alike."""
+    monkeypatch.setattr(substrings, "_BYTE_VALUES", np.zeros(256, np.uint64))
+    texts = pa.array([b"a b c d", b"x a b c", b"p q r s t"], pa.large_binary())
+    hashes, checks, owner, place = substrings.window_hashes(texts, 3)
+    assert len(set(hashes.tolist())) == 1 and len(hashes) == 7
+    order, same = substrings._together(hashes, checks)
+    (at,) = np.flatnonzero(same)
+    assert [(owner[i], place[i]) for i in sorted(order[at:at + 2])] == [(0, 0), (1, 1)]
+
+
 def test_no_rows(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
