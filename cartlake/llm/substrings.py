@@ -27,6 +27,8 @@ from cartlake.session import prepare
 WINDOW = 35
 #: Bytes of text whose windows are hashed together.
 HASHED_BYTES = 1 << 22
+#: Bytes of text whose windows are compared together, about: their hashes are held in memory.
+COMPARED_BYTES = 1 << 25
 #: Odd factors of the rolling hashes over bytes and over words, and the seed of the byte values.
 BYTE_FACTOR, WORD_FACTOR, SEED = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 11
 #: Bytes that are sent of a window's hash, whose bucket stands for the highest ones, and of its second, independent hash.
@@ -150,13 +152,11 @@ def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[here], places[here]
 
 
-def repeated_windows(docs: DataFrame, homes: int, window: int = WINDOW) -> DataFrame:
+def repeated_windows(docs: DataFrame, buckets: int, homes: int, window: int = WINDOW) -> DataFrame:
     """Packed places of windows of `docs` (key, text) that occur elsewhere too, by home of their text.
 
-    There are as many buckets as shuffle partitions, which should grow with the
-    corpus as for any shuffle: a bucket's hashes are compared in memory.
+    Windows are compared in so many buckets, one after another in memory.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = HASHED_BYTES
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +210,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     the other words joined by one space.  Null texts have no words.  Of rows
     alike in doc_id and text each is a copy of the others.
     """
-    homes = 2 * int(prepare(docs.sparkSession).conf.get("spark.sql.shuffle.partitions"))
+    # Buckets and homes follow the size of the texts, so that neither outgrows a task's memory.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(prepare(docs.sparkSession).conf.get("spark.sql.shuffle.partitions")), size // COMPARED_BYTES)
+    homes = 2 * buckets
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     home = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * homes, 32)
 
@@ -234,5 +237,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                         names=["doc_id", "n_words", "n_removed", "kept"])
 
     result = rows.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept"))
-    repeats = repeated_windows(rows.drop("doc_id"), homes, window)
+    repeats = repeated_windows(rows.drop("doc_id"), buckets, homes, window)
     return rows.withColumn("home", home).groupBy("home").cogroup(repeats.groupBy("home")).applyInArrow(cut, result.schema)

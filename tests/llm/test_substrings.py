@@ -23,6 +23,7 @@ def brute_force(rows, window):
 def test_every_repeated_window_goes(spark, window, monkeypatch):
     rows = with_repeats(documents(window))
     monkeypatch.setattr(substrings, "HASHED_BYTES", 300)  # many pieces, so that repeats meet in the buckets
+    monkeypatch.setattr(substrings, "COMPARED_BYTES", 100 * window)  # more buckets than partitions
     found = substrings.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3), window)
     assert sorted(map(tuple, found.collect()), key=str) == brute_force(rows, window)
 
