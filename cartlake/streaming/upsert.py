@@ -35,7 +35,7 @@ def version_order(table: str, stamp: str):
     return F.struct(parse_timestamp(F.col(stamp)).alias("stamp"), *[F.col(c) for c in cols[1:]])
 
 
-def _latest(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per key (the first column): the greatest version."""
     w = Window.partitionBy(versions.columns[0]).orderBy(F.col("_order").desc())
     return versions.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
@@ -45,7 +45,7 @@ def write_batch(batch: DataFrame, batch_id: int, table: str, stamp: str, typer:
                 table_path: str) -> None:
     """Add one batch of raw change rows to the table at ``table_path``, replacing an earlier try of the same batch."""
     typed = typer(batch.withColumn("_order", version_order(table, stamp)))
-    _latest(typed).write.mode("overwrite").parquet(f"{table_path}/batches/batch={batch_id}")
+    latest_versions(typed).write.mode("overwrite").parquet(f"{table_path}/batches/batch={batch_id}")
 
 
 def _versions(spark: SparkSession, table_path: str) -> tuple[DataFrame, int]:
@@ -59,9 +59,14 @@ def _versions(spark: SparkSession, table_path: str) -> tuple[DataFrame, int]:
     return spark.read.parquet(f"{table_path}/compacted/{last.folder}").unionByName(newer), last.upto
 
 
+def stored_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """All stored versions that may be the current one of their key, with their ordering column."""
+    return _versions(spark, table_path)[0]
+
+
 def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table with its ordering column."""
-    return _latest(_versions(spark, table_path)[0])
+    return latest_versions(stored_versions(spark, table_path))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
@@ -83,11 +88,14 @@ def compact(spark: SparkSession, table_path: str) -> None:
 
 def run_upsert_stream(spark: SparkSession, input_dir: str, table: str, stamp: str,
                       typer: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      after_batch: Callable[[int], None] | None = None):
     """Start (or resume) the upsert stream over files arriving in ``input_dir``.
 
     With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps running until stopped.  Returns the streaming query.
+    otherwise it keeps running until stopped.  ``after_batch`` is called with the
+    number of each batch once it is stored, again if the batch is replayed.
+    Returns the streaming query.
     """
     reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_trigger:
@@ -96,6 +104,8 @@ def run_upsert_stream(spark: SparkSession, input_dir: str, table: str, stamp: st
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table, stamp, typer, table_path)
+        if after_batch:
+            after_batch(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint}/progress")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
