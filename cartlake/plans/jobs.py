@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import session as _session
-from cartlake.operators import analytics, audit, baskets, behaviour, features, journeys, quality, reconcile, rejects, reports, timelines
+from cartlake.operators import analytics, audit, baskets, behaviour, drift, features, journeys, quality, reconcile, rejects, reports, timelines
 from cartlake.plans import layers, refresh
 from cartlake.plans.inputs import Sources, as_date
 from cartlake.schemas import EXTRACT_FILES, LAYER_TABLES
@@ -324,6 +324,12 @@ def customer_features_backfill(spark: SparkSession, source: str, snapshot_dates=
                                        f"{_session.shared_dir(spark)}/published/features/customer_features_backfill")
 
 
+def feature_drift(spark: SparkSession, source: str, before="2024-06-30", after="2024-12-31") -> DataFrame:
+    """How far each input of the churn model has moved between two snapshots."""
+    dates = [as_date(before), as_date(after)]
+    return drift.feature_drift(customer_features_backfill(spark, source, dates), *dates)
+
+
 # ---------------------------------------------------------------- audit log
 
 def _events(spark: SparkSession, source: str) -> DataFrame:
