@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from cartlake.session import prepare, shared_dir
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
-#: Benchmark words in one automaton (about 100 bytes each in every task); more are searched one automaton after another.
+#: Benchmark words in one automaton (about 160 bytes each in every task); more are searched one automaton after another.
 AUTOMATON_WORDS = 500_000
 
 #: Digits, letters and all bytes of other characters make words; ASCII capitals count as small letters.
@@ -35,55 +36,81 @@ class PassageAutomaton:
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
         self.ids: dict[bytes, int] = {}
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        coded = [(name, [self.ids.setdefault(w, len(self.ids)) for w in words]) for name, words in items if words]
+        #: The only or first word that leads on from a state, and where it leads; other words are in `more`.
+        self.word, self.to = array("i", [-1]), array("i", [0])
+        self.more: dict[int, dict[int, int]] = {}
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        coded = [(name, array("i", [self.ids.setdefault(w, len(self.ids)) for w in words])) for name, words in items if words]
         for _, word_ids in coded:
             state = 0
             for w in word_ids:
                 state = self._extend(state, w)
-        #: Windows that end at a state: words and the items they stand in.
-        self.windows: dict[int, dict[int, set[str]]] = {}
+        #: Windows that end at a state: words and the items they stand in.  States of one item alone share an entry.
+        self.windows: list[dict[int, set[str]] | None] = [None] * len(self.link)
+        several: set[int] = set()
         for name, word_ids in coded:
             size = min(window, len(word_ids))
+            own = {size: {name}}
             state = 0
             for i, w in enumerate(word_ids):
-                state = self.next[state][w]
+                state = self.next(state, w)
                 while self.length[self.link[state]] >= size:
                     state = self.link[state]
-                if i + 1 >= size:
-                    self.windows.setdefault(state, {}).setdefault(size, set()).add(name)
+                if i + 1 < size:
+                    continue
+                held = self.windows[state]
+                if held is None:
+                    self.windows[state] = own
+                elif held is not own:
+                    if state not in several:
+                        several.add(state)
+                        held = self.windows[state] = {n: set(names) for n, names in held.items()}
+                    held.setdefault(size, set()).add(name)
         self.shortest = min((min(window, len(w)) for _, w in coded), default=0)
         #: The nearest state with windows among a state and its suffixes; 0 if there is none.
-        self.nearest = [0] * len(self.link)
-        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
-            self.nearest[state] = state if state in self.windows else self.nearest[self.link[state]]
+        self.nearest = array("i", [0]) * len(self.link)
+        for state in np.argsort(np.array(self.length), kind="stable")[1:].tolist():
+            self.nearest[state] = state if self.windows[state] else self.nearest[self.link[state]]
+
+    def next(self, state: int, word: int) -> int:
+        """The state that a word leads to, or 0."""
+        if self.word[state] == word:
+            return self.to[state]
+        return self.more[state].get(word, 0) if state in self.more else 0
+
+    def _lead(self, state: int, word: int, to: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.to[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
+
+    def _add(self, length: int, link: int) -> int:
+        for column, value in ((self.word, -1), (self.to, 0), (self.length, length), (self.link, link)):
+            column.append(value)
+        return len(self.link) - 1
 
     def _copy(self, state: int, word: int, old: int) -> int:
         """Split off the suffixes of `old` that also end after `state`."""
-        new = len(self.link)
-        self.next.append(dict(self.next[old]))
-        self.link.append(self.link[old])
-        self.length.append(self.length[state] + 1)
+        new = self._add(self.length[state] + 1, self.link[old])
+        self.word[new], self.to[new] = self.word[old], self.to[old]
+        if old in self.more:
+            self.more[new] = dict(self.more[old])
         self.link[old] = new
-        while state >= 0 and self.next[state].get(word) == old:
-            self.next[state][word] = new
+        while state >= 0 and self.next(state, word) == old:
+            self._lead(state, word, new)
             state = self.link[state]
         return new
 
     def _extend(self, state: int, word: int) -> int:
-        known = self.next[state].get(word)
-        if known is not None:
+        known = self.next(state, word)
+        if known:
             return known if self.length[known] == self.length[state] + 1 else self._copy(state, word, known)
-        new = len(self.link)
-        self.next.append({})
-        self.link.append(0)
-        self.length.append(self.length[state] + 1)
-        while state >= 0 and word not in self.next[state]:
-            self.next[state][word] = new
+        new = self._add(self.length[state] + 1, 0)
+        while state >= 0 and not self.next(state, word):
+            self._lead(state, word, new)
             state = self.link[state]
         if state >= 0:
-            known = self.next[state][word]
+            known = self.next(state, word)
             self.link[new] = known if self.length[known] == self.length[state] + 1 else self._copy(state, word, known)
         return new
 
@@ -104,11 +131,13 @@ class PassageAutomaton:
         for start, ids in self._known_runs(words):
             state = matched = 0
             for end, w in enumerate(ids, start + 1):
-                while state and w not in self.next[state]:
+                following = self.next(state, w)
+                while state and not following:
                     state = self.link[state]
                     matched = self.length[state]
-                if w in self.next[state]:
-                    state, matched = self.next[state][w], matched + 1
+                    following = self.next(state, w)
+                if following:
+                    state, matched = following, matched + 1
                 if matched < self.shortest:
                     continue
                 longest, at = 0, self.nearest[state]
