@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENT = 16
-#: Codes indexed at once in a task, queries sent to it at once, and table cells probed at once.
-INDEXED, QUERIES, PROBES = 1 << 18, 1 << 16, 1 << 21
+#: Codes indexed at once in a task, queries sent to it at once, table cells probed at once, and pairs compared at once.
+INDEXED, QUERIES, PROBES, PAIRS = 1 << 18, 1 << 16, 1 << 20, 1 << 19
 
 
 def sign_codes(vectors: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,6 +33,11 @@ def sign_codes(vectors: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.packbits(ones, axis=1, bitorder="little").view("<u2")
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Codes as 64-bit words, which are compared faster than segments."""
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 4)))).view(np.uint64)
+
+
 @lru_cache(maxsize=None)
 def _flips(radius: int) -> np.ndarray:
     """All 16-bit values with `radius` bits set."""
@@ -57,14 +62,15 @@ class SegmentIndex:
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
         kept = np.arange(len(ids)) - first <= k
         self.ids, self.codes, self.k = ids[kept], codes[kept], k
+        self.words = _words(self.codes)
         self.tables = []
         for column in self.codes.T:
             rows = np.argsort(column, kind="stable")
             values, starts = np.unique(column[rows], return_index=True)
             self.tables.append((rows, values, np.append(starts, len(rows))))
 
-    def _candidates(self, segment: int, values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and row whose segments differ in exactly `radius` bits."""
+    def _candidates(self, segment: int, values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of query and row whose segments differ in exactly `radius` bits, about PAIRS at a time."""
         rows, known, starts = self.tables[segment]
         flips = _flips(radius)
         if len(flips) < len(known):
@@ -75,27 +81,49 @@ class SegmentIndex:
         else:  # fewer cells than ways to flip bits: look at each cell
             query, cell = np.nonzero(np.bitwise_count(values[:, None] ^ known) == radius)
         sizes = starts[cell + 1] - starts[cell]
-        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return np.repeat(query, sizes), rows[np.repeat(starts[cell], sizes) + within]
+        ends = np.cumsum(sizes)
+        # A cell holds INDEXED rows at most, so one more than fits does no harm.
+        cuts = np.flatnonzero(np.diff(ends // PAIRS, prepend=0)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(cell)]):
+            if a < b:
+                size = sizes[a:b]
+                within = np.arange(size.sum()) - np.repeat(ends[a:b] - size - (ends[a] - size[0]), size)
+                yield np.repeat(query[a:b], size), rows[np.repeat(starts[cell[a:b]], size) + within]
 
     def search(self, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, id and distance of the `k` nearest codes of other ids, for all queries; smaller ids win ties."""
         n_segments = codes.shape[1]
+        words = _words(codes)
         found = [np.empty(0, dtype=np.int64)] * 3  # query, row, distance
         done = []
         active = np.arange(len(ids))
+        # Distance of each query's kth nearest so far: what lies farther is dropped at once.
+        limit = np.full(len(ids), SEGMENT * n_segments)
+        parts, waiting = [], 0
+
+        def settle() -> None:
+            nonlocal found, waiting
+            if parts:
+                found = self._nearest(*(np.concatenate(x) for x in zip(found, *parts)))
+                full = np.flatnonzero(np.bincount(found[0], minlength=len(ids)) >= self.k)
+                limit[full] = found[2][np.searchsorted(found[0], full, side="right") - 1]
+                parts.clear()
+                waiting = 0
+
         for step in range((SEGMENT + 1) * n_segments):
             radius, segment = divmod(step, n_segments)
             group = max(1, PROBES // min(len(_flips(radius)), len(self.tables[segment][1])))
-            parts = [found]
             for i in range(0, len(active), group):
                 some = active[i:i + group]
-                query, row = self._candidates(segment, codes[some, segment], radius)
-                query = some[query]
-                other = self.ids[row] != ids[query]
-                query, row = query[other], row[other]
-                parts.append([query, row, np.bitwise_count(codes[query] ^ self.codes[row]).sum(axis=1, dtype=np.int64)])
-            found = self._nearest(*(np.concatenate(x) for x in zip(*parts)))
+                for query, row in self._candidates(segment, codes[some, segment], radius):
+                    query = some[query]
+                    distance = np.bitwise_count(words[query] ^ self.words[row]).sum(axis=1, dtype=np.int64)
+                    near = np.flatnonzero((distance <= limit[query]) & (self.ids[row] != ids[query]))
+                    parts.append([query[near], row[near], distance[near]])
+                    waiting += len(near)
+                    if waiting >= PAIRS:
+                        settle()
+            settle()
             # Every code within `step` bits has now been met in some segment.
             held = np.bincount(found[0][found[2] <= step], minlength=len(ids))
             covered = held[found[0]] >= self.k

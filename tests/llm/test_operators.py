@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -277,6 +278,22 @@ def test_repeated_ids_take_one_place_among_the_nearest(spark):
     assert [(r.distance, r.id) for r in found] == sorted((d, i) for i, d in least.items() if i != 2)[:10]
 
 
+def test_codes_that_share_a_segment_are_compared_some_at_a_time():
+    """All codes meet in one segment, so every query has every row as a candidate: 20 million pairs."""
+    codes = np.random.default_rng(15).integers(0, 1 << 16, (20_000, 4)).astype(np.uint16)
+    codes[:, 0] = 7
+    ids = np.arange(len(codes))
+    index = hamming.SegmentIndex(ids, codes, 3)
+    tracemalloc.start()
+    query, row, distance = index.search(ids[:1000], codes[:1000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    bits = np.bitwise_count(codes[0] ^ codes).sum(axis=1)
+    first = query == 0
+    assert sorted(zip(distance[first].tolist(), row[first].tolist())) == sorted(zip(bits[1:].tolist(), ids[1:].tolist()))[:3]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
