@@ -27,6 +27,8 @@ from cartlake.session import prepare
 WINDOW = 35
 #: Bytes of text whose windows are hashed together.
 HASHED_BYTES = 1 << 22
+#: Bytes of text whose words are hashed together; the tables of powers, which a worker keeps, are as long.
+WORD_BYTES = 1 << 17
 #: Bytes of text whose windows are compared together, about: their hashes are held in memory.
 COMPARED_BYTES = 1 << 25
 #: Odd factors of the rolling hashes over bytes and over words, and the seed of the byte values.
@@ -64,6 +66,17 @@ def _rolled(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: in
     return _mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def _word_hashes(values: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words data[start:end] by the value of each byte, some words at a time."""
+    cuts = [0, *(np.flatnonzero(np.diff(starts // WORD_BYTES)) + 1).tolist(), len(starts)]
+    parts = [np.empty(0, np.uint64)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            first = starts[a]
+            parts.append(_rolled(values[data[first:ends[b - 1]]], starts[a:b] - first, ends[a:b] - first, BYTE_FACTOR))
+    return np.concatenate(parts)
+
+
 def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, end of the second hash, text and first word of every window in some texts (binary, no nulls), in order."""
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -80,7 +93,7 @@ def window_hashes(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, np
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     at = np.arange(max(0, len(starts) - window + 1))
     at = at[owner[at] == owner[at + window - 1]]
-    hashes, checks = (_rolled(_rolled(values[data], starts, ends, BYTE_FACTOR), at, at + window, WORD_FACTOR) for values in (_BYTE_VALUES, _CHECK_VALUES))
+    hashes, checks = (_rolled(_word_hashes(values, data, starts, ends), at, at + window, WORD_FACTOR) for values in (_BYTE_VALUES, _CHECK_VALUES))
     return hashes, checks.astype(np.uint16), owner[at], at - first[owner[at]]
 
 
@@ -89,7 +102,9 @@ def _together(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.nd
     order = np.argsort(hashes, kind="stable")
     if not len(order):
         return order, np.empty(0, bool)
-    same = hashes[order[1:]] == hashes[order[:-1]]
+    ordered = hashes[order]
+    same = ordered[1:] == ordered[:-1]
+    del ordered
     shared = np.flatnonzero(np.append(same, False) | np.concatenate(([False], same)))
     windows = order[shared]
     order[shared] = windows[np.lexsort((checks[windows], hashes[windows]))]
@@ -136,20 +151,37 @@ def _share(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
 
 
+def _bytes_of(column: pa.ChunkedArray) -> np.ndarray:
+    """All bytes of a binary column without nulls, one value after another."""
+    parts = []
+    for chunk in column.chunks:
+        chunk = chunk.cast(pa.large_binary())
+        offsets = np.frombuffer(chunk.buffers()[1], dtype=np.int64)[chunk.offset:chunk.offset + len(chunk) + 1]
+        parts.append(np.frombuffer(chunk.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]])
+    return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.empty(0, np.uint8)])
+
+
 def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Text key and place of all windows of a bucket whose hashes occur more than once; lists without hashes are known to repeat."""
-    rows, keys, places = _all_places(table)
-    sent = np.frombuffer(b"".join(r["hashes"] for r in rows), dtype=np.uint8).reshape(-1, SENT + SENT_CHECK)
+    sent = _bytes_of(table.column("hashes")).reshape(-1, SENT + SENT_CHECK)
     hashes = np.zeros((len(sent), 8), dtype=np.uint8)
     hashes[:, :SENT] = sent[:, :SENT]
-    hashes = hashes.view("<u8").ravel()
-    order, same = _together(hashes, np.ascontiguousarray(sent[:, SENT:]).view("<u2").ravel())
+    order, same = _together(hashes.view("<u8").ravel(), np.ascontiguousarray(sent[:, SENT:]).view("<u2").ravel())
     repeated = np.zeros(len(hashes), dtype=bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    hashed = np.repeat([bool(r["hashes"]) for r in rows], [len(r["places"]) // 4 for r in rows])
-    here = np.ones(len(keys), dtype=bool)
-    here[hashed] = repeated
-    return keys[here], places[here]
+    del hashes, order, same
+    # Places are unpacked list by list, and only those of repeated windows are held.
+    found, start = [(np.empty(0, np.uint64), np.empty(0, np.uint32))], 0
+    lists = table.select(["texts", "counts", "places"])
+    sizes = pc.binary_length(table.column("hashes")).to_numpy() // (SENT + SENT_CHECK)
+    for i, size in enumerate(sizes.tolist()):
+        here = repeated[start:start + size]
+        start += size
+        if not size or here.any():
+            keys, places = _unpacked(lists.slice(i, 1).to_pylist()[0])
+            found.append((keys[here], places[here]) if size else (keys, places))
+    keys, places = (np.concatenate(x) for x in zip(*found))
+    return keys, places
 
 
 def repeated_windows(docs: DataFrame, buckets: int, homes: int, window: int = WINDOW) -> DataFrame:

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -39,5 +40,15 @@ def test_windows_with_the_same_hash_are_told_apart_by_the_second(monkeypatch):
     assert [(owner[i], place[i]) for i in sorted(order[at:at + 2])] == [(0, 0), (1, 1)]
 
 
+def test_hashing_takes_little_memory_beside_the_texts():
+    texts = pa.array([b"some plain words of one long text " * 30_000] * 4, pa.large_binary())
+    substrings._powers.cache_clear()
+    tracemalloc.start()
+    substrings.window_hashes(texts)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 40 << 20 and peak < 200 << 20
+
+
 def test_no_rows(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
