@@ -130,6 +130,24 @@ def test_baskets_equal_counts_of_all_sets(spark, data_root, folder):
         assert found[products] == pytest.approx(values, rel=1e-12)
 
 
+def test_large_baskets_are_shared_out_by_size(spark, monkeypatch):
+    from cartlake.operators import baskets
+
+    shares = []
+
+    class Search(baskets.FPGrowth):
+        def fit(self, dataset):
+            shares.append((self.getNumPartitions(), dataset.rdd.getNumPartitions()))
+            return super().fit(dataset)
+
+    monkeypatch.setattr(baskets, "FPGrowth", Search)
+    monkeypatch.setattr(baskets, "SHARE", 10, raising=False)
+    orders = spark.createDataFrame([("shipped", "a|b|c")] * 100, "status string, product_ids string").coalesce(1)
+    found = {r.products: r.baskets for r in baskets.frequent_baskets(orders).collect()}
+    assert found == {"a|b": 100, "a|c": 100, "b|c": 100, "a|b|c": 100}
+    assert shares == [(30, 30)]
+
+
 def test_no_baskets(spark):
     from cartlake.operators.baskets import frequent_baskets
 
