@@ -134,12 +134,12 @@ def test_stream_resumes_after_restart(spark, tmp_path):
     assert got == {"E1": "x", "E2": None}
 
 
-def test_delay_model_trains_on_written_features(spark, sf0001, monkeypatch):
+def test_delay_model_keeps_its_features_while_training(spark, sf0001, monkeypatch):
     """Training reads its input many times; cleaning and joining must not be repeated each time."""
     from cartlake.plans import jobs
 
     read = []
     train = models.train_and_score
-    monkeypatch.setattr(models, "train_and_score", lambda feats, spec: read.append(feats.inputFiles()) or train(feats, spec))
+    monkeypatch.setattr(models, "train_and_score", lambda feats, spec: read.append(feats.storageLevel) or train(feats, spec))
     jobs.delivery_delay_model(spark, sf0001)
-    assert read[0] and not any(sf0001 in path for path in read[0])
+    assert read[0].useMemory and read[0].useDisk
