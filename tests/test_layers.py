@@ -181,3 +181,19 @@ def test_quality_gate_publishes_its_report(spark, sf001):
     gate = jobs.quality_gate(spark, sf001).first()
     assert gate.gate_passed and read_published(spark, "gold", "quality_report").count() == gate.rules
     assert jobs.table_preview(spark, sf001, n=3).count() == 3
+
+
+def test_tables_that_need_no_other_are_built_at_the_same_time(spark):
+    import threading
+
+    together, done = threading.Barrier(3, timeout=60), []
+
+    def build(table):
+        if table != "orders_enriched":
+            together.wait()  # goes on once three builds are running
+        done.append(table)
+        return table.upper()
+
+    tables = ["customers_clean", "orders_enriched", "products_clean", "inventory_clean"]
+    assert layers.build_together(spark, tables, build) == [t.upper() for t in tables]
+    assert done.index("customers_clean") < done.index("orders_enriched")
