@@ -76,11 +76,12 @@ def audited_daily_run(spark: SparkSession, raw_root: str, root: str, audit_path:
                       raise_on_failure: bool = True, fmt: str = "parquet") -> DataFrame:
     """Raw extracts -> bronze -> silver -> gold -> quality gate -> features, every step audited.
 
-    Returns one row per table step (layer, table_name, status, row_count).  A
+    Returns one row per table step (layer, table_name, status, row_count).
+    Steps of a layer that don't need each other run at the same time.  A
     failing step or gate is logged first and then stops the run (raising when
-    ``raise_on_failure``).  Rerunning with the same ``as_of`` rewrites every
-    table, so a restart after a failure ends with the same tables as an
-    uninterrupted run.
+    ``raise_on_failure``); steps already running end first and are logged too.
+    Rerunning with the same ``as_of`` rewrites every table, so a restart after a
+    failure ends with the same tables as an uninterrupted run.
     """
     _session.prepare(spark)
     as_of = as_date(as_of)
@@ -90,7 +91,8 @@ def audited_daily_run(spark: SparkSession, raw_root: str, root: str, audit_path:
     results: list[tuple] = []
 
     def finish() -> DataFrame:
-        return spark.createDataFrame(results, RUN_RESULT_SCHEMA)
+        order = [(layer, t) for layer, tables in LAYER_TABLES.items() for t in tables]
+        return spark.createDataFrame(sorted(results, key=lambda r: order.index(r[:2])), RUN_RESULT_SCHEMA)
 
     def step(layer: str, table: str, build) -> None:
         trail.emit("step_start", layer=layer, table_name=table, status="running")
@@ -103,36 +105,34 @@ def audited_daily_run(spark: SparkSession, raw_root: str, root: str, audit_path:
                        duration_s=round(time.perf_counter() - t0, 3) or None,
                        error_type=type(exc).__name__, error_message=str(exc))
             results.append((layer, table, "failed", None))
-            trail.flush()
             raise StepFailed(f"{layer}.{table}: {exc}") from exc
         trail.emit("step_complete", layer=layer, table_name=table, status="success",
                    duration_s=round(time.perf_counter() - t0, 3) or None, row_count=n)
         results.append((layer, table, "success", n))
 
     def stats(layer: str) -> None:
-        for t in LAYER_TABLES[layer]:
+        def count(t: str) -> dict:
             try:
-                n = _table_rows(spark, root, layer, t)
-                trail.emit("table_stats", layer=layer, table_name=t, status="success", row_count=n,
-                           path=f"{layer}/{t}")
+                return {"event_type": "table_stats", "status": "success", "row_count": _table_rows(spark, root, layer, t)}
             except Exception as exc:
-                trail.emit("table_stats_error", layer=layer, table_name=t, status="failed", row_count=-1,
-                           path=f"{layer}/{t}", error_type=type(exc).__name__, error_message=str(exc))
+                return {"event_type": "table_stats_error", "status": "failed", "row_count": -1,
+                        "error_type": type(exc).__name__, "error_message": str(exc)}
+
+        for t, found in zip(LAYER_TABLES[layer], layers.build_together(spark, LAYER_TABLES[layer], count)):
+            trail.emit(layer=layer, table_name=t, path=f"{layer}/{t}", **found)
         trail.flush()
 
+    def build_layer(layer: str, build) -> None:
+        layers.build_together(spark, LAYER_TABLES[layer], lambda t: step(layer, t, lambda: build(t)))
+        stats(layer)
+
     trail.emit("pipeline_start", status="running")
     trail.flush()
     batch_id = _session.new_batch_id()
     try:
-        for t in LAYER_TABLES["bronze"]:
-            step("bronze", t, lambda t=t: layers.ingest_bronze(spark, raw_root, root, [t], fmt, batch_id, run_ts))
-        stats("bronze")
-        for t in LAYER_TABLES["silver"]:
-            step("silver", t, lambda t=t: layers.build_silver(spark, root, as_of, run_ts, [t]))
-        stats("silver")
-        for t in LAYER_TABLES["gold"]:
-            step("gold", t, lambda t=t: layers.build_gold(spark, root, as_of, run_ts, [t]))
-        stats("gold")
+        build_layer("bronze", lambda t: layers.ingest_bronze(spark, raw_root, root, [t], fmt, batch_id, run_ts))
+        build_layer("silver", lambda t: layers.build_silver(spark, root, as_of, run_ts, [t]))
+        build_layer("gold", lambda t: layers.build_gold(spark, root, as_of, run_ts, [t]))
         report = quality.quality_report({n: read_table(spark, root, "silver", n) for n in quality.STANDARD_SUITE},
                                         _session.iso_text(run_ts))
         write_table(report, root, "gold", "quality_report")
@@ -143,12 +143,10 @@ def audited_daily_run(spark: SparkSession, raw_root: str, root: str, audit_path:
         if failed:
             trail.emit("step_failed", layer="quality", table_name="quality_report", status="failed",
                        error_type="QualityGateFailed", error_message=f"{failed} quality rule(s) failed")
-            trail.flush()
             raise StepFailed(f"quality gate: {failed} rule(s) failed")
-        for t in LAYER_TABLES["features"]:
-            step("features", t, lambda t=t: layers.build_features(spark, root, as_of, run_ts, [t]))
-        stats("features")
+        build_layer("features", lambda t: layers.build_features(spark, root, as_of, run_ts, [t]))
     except StepFailed:
+        trail.flush()
         if raise_on_failure:
             raise
         return finish()

@@ -197,3 +197,20 @@ def test_tables_that_need_no_other_are_built_at_the_same_time(spark):
     tables = ["customers_clean", "orders_enriched", "products_clean", "inventory_clean"]
     assert layers.build_together(spark, tables, build) == [t.upper() for t in tables]
     assert done.index("customers_clean") < done.index("orders_enriched")
+
+
+def test_audited_run_works_on_a_layer_at_once_and_logs_all_of_it_before_it_stops(spark, tmp_path, monkeypatch):
+    import threading
+
+    together = threading.Barrier(len(LAYER_TABLES["bronze"]), timeout=60)
+
+    def ingest(*args):
+        together.wait()  # goes on once every bronze table is being ingested
+        raise OSError("no such extract")
+
+    monkeypatch.setattr(layers, "ingest_bronze", ingest)
+    audit_path = str(tmp_path / "audit")
+    result = runs.audited_daily_run(spark, "", str(tmp_path), audit_path, AS_OF, raise_on_failure=False).collect()
+    assert [tuple(r) for r in result] == [("bronze", t, "failed", None) for t in LAYER_TABLES["bronze"]]
+    failed = spark.read.parquet(audit_path).where("event_type = 'step_failed'").collect()
+    assert {(r.table_name, r.error_type) for r in failed} == {(t, "OSError") for t in LAYER_TABLES["bronze"]}
